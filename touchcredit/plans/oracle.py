@@ -1,19 +1,51 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each ``sql/<query>.sql`` file is an independent statement of one query's
-result over views named like the tables (``site_events``, ``model_shares``,
-...). The tests run them in DuckDB and compare with the Spark results.
+Each ``sql/<query>.sql`` file states one query's result over views named
+like the tables (``site_events``, ``journey_snapshots``, ``model_shares``,
+``sequence_shares``). Files may read the derived relations ``sessions``,
+``user_paths`` and ``journeys`` (defined by their own files) and embed
+``(JOURNEY_CREDIT)`` or ``(COALITIONS)`` as subqueries; :func:`oracle_queries`
+expands them into self-contained statements. The tests run these in DuckDB
+and compare with the Spark results.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+# Derived relations, in dependency order.
+_DERIVED = ("sessions", "user_paths", "journeys")
+_SUBQUERIES = {"(JOURNEY_CREDIT)": "journey_credit", "(COALITIONS)": "coalitions"}
 
-def oracle_queries() -> dict[str, str]:
+
+def _raw() -> dict[str, str]:
     folder = resources.files("touchcredit.plans") / "sql"
-    out = {}
-    for item in sorted(folder.iterdir(), key=lambda p: p.name):
-        if item.name.endswith(".sql"):
-            out[item.name[: -len(".sql")]] = item.read_text()
-    return out
+    return {
+        item.name[: -len(".sql")]: item.read_text().strip().rstrip(";")
+        for item in folder.iterdir()
+        if item.name.endswith(".sql")
+    }
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+
+
+def _expand(name: str, raw: dict[str, str]) -> str:
+    body = _strip_comments(raw[name])
+    for marker, sub in _SUBQUERIES.items():
+        if marker in body:
+            body = body.replace(marker, "(" + _expand(sub, raw) + ")")
+    needed = [d for d in _DERIVED if d != name and re.search(rf"\b(FROM|JOIN)\s+{d}\b", body)]
+    if not needed:
+        return body
+    deepest = max(_DERIVED.index(d) for d in needed)
+    chain = _DERIVED[: deepest + 1]
+    ctes = ",\n".join(f"{d} AS (\n{_strip_comments(raw[d])}\n)" for d in chain)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
+
+
+def oracle_queries() -> dict[str, str]:
+    raw = _raw()
+    return {name: _expand(name, raw) for name in sorted(raw)}

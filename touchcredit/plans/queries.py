@@ -309,3 +309,10 @@ def journey_snapshot_load_query(spark: SparkSession, root: str) -> DataFrame:
     """Usable saved journeys (the quarantine is written by the snapshot job)."""
     usable, _ = validate_snapshots(read_journey_snapshots(spark, root))
     return usable
+
+
+def read_results_query(spark: SparkSession, root: str) -> DataFrame:
+    """The saved comparison with sequence shares added by channel."""
+    from touchcredit.sources import read_results
+
+    return read_results(spark, root, compute_comparison=lambda: compare_models_query(spark, root))
