@@ -18,10 +18,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchcredit.constants import CHANNEL_IDS, KNOWN_CHANNELS, MAX_SEQUENCE_LENGTH, OTHER_CHANNEL
+from touchcredit.constants import CHANNEL_IDS, KNOWN_CHANNELS, OTHER_CHANNEL
 from touchcredit.operators import lstm
 from touchcredit.operators.sequences import class_weights, max_sequence_length, sequence_features, stratified_split
 
@@ -212,10 +212,13 @@ def fit_sequence_model(
         ).collect()
         bc.unpersist()
         total = sum(r["rows"] for r in parts)
-        avg = lambda key: sum(_bytes_vector(r[key]) * r["rows"] for r in parts) / total
-        params = lstm.unflatten(avg("params"), params)
-        state = {"t": max(r["t"] for r in parts), "m": lstm.unflatten(avg("m"), params),
-                 "v": lstm.unflatten(avg("v"), params)}
+
+        def average(key: str) -> np.ndarray:
+            return sum(_bytes_vector(r[key]) * r["rows"] for r in parts) / total
+
+        params = lstm.unflatten(average("params"), params)
+        state = {"t": max(r["t"] for r in parts), "m": lstm.unflatten(average("m"), params),
+                 "v": lstm.unflatten(average("v"), params)}
         train_loss = sum(r["loss"] * r["rows"] for r in parts) / total
         scored = score_features(test_table, params, max_len)
         metrics = prediction_metrics(scored).first()
@@ -327,21 +330,6 @@ def sequence_attribution(saliency: DataFrame) -> DataFrame:
     known = F.col("channel").isin(*KNOWN_CHANNELS)
     channel = F.when(known, F.col("channel")).otherwise(F.lit(OTHER_CHANNEL))
     sums = saliency.groupBy(channel.alias("channel")).agg(F.sum("saliency").alias("_s")).filter(F.col("_s") > 0)
-    from pyspark.sql import Window
-
     share = F.col("_s") / F.sum("_s").over(Window.partitionBy())
     return sums.select("channel", share.alias("lstm_deep_learning")).orderBy(F.col("lstm_deep_learning").desc())
 
-
-__all__ = [
-    "MAX_SEQUENCE_LENGTH",
-    "SequenceModel",
-    "evaluate_predictions",
-    "fit_sequence_model",
-    "load_model",
-    "save_model",
-    "score_journeys",
-    "sequence_attribution",
-    "stratified_split",
-    "touch_saliency",
-]
