@@ -119,3 +119,12 @@ def test_shapley_matches_permutation_enumeration(spark):
             expected[c] = expected.get(c, 0.0) + phi / len(perms) * r["journeys"]
     got = as_dict(shapley.shapley(j), "channel", "credit")
     assert got == approx_map(expected)
+
+
+def test_approx_channel_reach_exact_for_small_counts(spark):
+    from touchcredit.operators.describe import approx_channel_reach
+
+    rows = [(f"user{k}.{k % 7}", "organic" if k % 3 else "cpc") for k in range(250)]
+    sessions = spark.createDataFrame(rows, "user_id string, channel_medium string")
+    got = {r["channel"]: r["users_estimate"] for r in approx_channel_reach(sessions).collect()}
+    assert got == {"organic_search": 166.0, "paid_search": 84.0}

@@ -138,17 +138,18 @@ def journey_summary(journeys: DataFrame) -> DataFrame:
     return kpis.join(F.broadcast(touches.withColumn("_k", F.lit(1))), "_k").drop("_k")
 
 
-def approx_channel_reach(sessions: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per entry channel, from HyperLogLog++ sketches.
-
-    Exact counting would shuffle every (channel, user) pair; the sketch
-    aggregates map-side to a fixed-size buffer per channel and task. With
-    relative_sd 0.01 the estimate stays within a few percent, and HLL++ uses
-    its exact sparse form for small counts.
+def approx_channel_reach(sessions: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users per entry channel, from HyperLogLog sketches.
+
+    Exact counting would shuffle every distinct (channel, user) pair; the
+    DataSketches HLL aggregate keeps a bounded sketch per channel and task and
+    merges sketches in the shuffle. At small counts the sketch holds exact
+    coupon lists, so small channels are counted exactly; with lgConfigK 14
+    the relative standard error at large counts is below 1%.
     """
     channel = map_channel(F.col("channel_medium"))
     return sessions.select(channel.alias("channel"), "user_id").groupBy("channel").agg(
-        F.approx_count_distinct("user_id", relative_sd).cast("double").alias("users_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("users_estimate")
     )
 
 
