@@ -70,26 +70,6 @@ def _latest(rows: DataFrame, key: tuple[str, ...], columns: list[str]) -> DataFr
     return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
-def merge_sessions(rows: DataFrame) -> DataFrame:
-    """Combines partial session rows of the same key; the same rules as for hits."""
-    entry = F.min(F.struct("session_start", "channel_medium", "channel_source"))
-    merged = rows.groupBy(*SESSION_KEY).agg(
-        F.min("event_date").alias("event_date"),
-        entry.alias("_entry"),
-        F.max("has_purchase").alias("has_purchase"),
-        F.max("purchase_value").alias("purchase_value"),
-    )
-    return merged.select(
-        *SESSION_KEY,
-        "event_date",
-        F.col("_entry.channel_medium").alias("channel_medium"),
-        F.col("_entry.channel_source").alias("channel_source"),
-        F.col("has_purchase").cast("int").alias("has_purchase"),
-        "purchase_value",
-        F.col("_entry.session_start").alias("session_start"),
-    )
-
-
 def _session_columns() -> list[str]:
     return [f.name for f in SESSIONS.fields if f.name not in SESSION_KEY]
 
@@ -140,11 +120,22 @@ def apply_batch(
     prev_version = before[-1]["journeys_version"] if before else None
     columns = _session_columns()
 
-    partial = aggregate_sessions(session_hits(hits))
+    new_hits = session_hits(hits)
     earlier = _latest(_changelog(spark, state_dir, "sessions", SESSIONS, prev_batch), SESSION_KEY, columns)
-    touched_keys = partial.select(*SESSION_KEY).distinct()
+    touched_keys = new_hits.select(*SESSION_KEY).distinct()
     previous = earlier.join(touched_keys, list(SESSION_KEY), "left_semi")
-    merged = merge_sessions(previous.unionByName(partial))
+    # A stored session folds in like one hit that starts it and carries its outcome,
+    # so one aggregation merges old sessions with the batch's hits.
+    as_hits = previous.select(
+        *SESSION_KEY,
+        "event_date",
+        F.col("session_start").alias("event_timestamp"),
+        "channel_medium",
+        "channel_source",
+        F.col("has_purchase").alias("is_purchase"),
+        "purchase_value",
+    )
+    merged = aggregate_sessions(new_hits.unionByName(as_hits))
     sessions_path = f"{_path(state_dir, 'sessions')}/batch_id={batch_id}"
     _write(merged, sessions_path)
     updated = spark.read.schema(SESSIONS).parquet(sessions_path)
