@@ -109,6 +109,20 @@ def _epoch_fn(bc, max_len: int, lr: float, seed: int, epoch: int, batch_size: in
     return run
 
 
+def _weighted_state(row):
+    n = row["rows"]
+    vec = np.concatenate([_bytes_vector(row["params"]), _bytes_vector(row["m"]), _bytes_vector(row["v"])])
+    return (n, n * row["loss"], row["t"], vec * n)
+
+
+def _add_states(a, b):
+    if a[3] is None:
+        return b
+    if b[3] is None:
+        return a
+    return (a[0] + b[0], a[1] + b[1], max(a[2], b[2]), a[3] + b[3])
+
+
 def _score_fn(bc, max_len: int):
     def run(batches):
         shared = bc.value
@@ -209,17 +223,19 @@ def fit_sequence_model(
         parts = train_table.mapInPandas(
             _epoch_fn(bc, max_len, lr, seed, epoch, batch_size),
             schema="rows long, loss double, t long, params binary, m binary, v binary",
-        ).collect()
+        )
+        # Row-weighted sums of every shard's weights and optimizer moments, combined
+        # in a tree on the executors; the driver receives one vector.
+        total, loss_sum, steps, summed = parts.rdd.map(_weighted_state).treeAggregate(
+            (0, 0.0, 0, None), _add_states, _add_states, depth=2
+        )
         bc.unpersist()
-        total = sum(r["rows"] for r in parts)
-
-        def average(key: str) -> np.ndarray:
-            return sum(_bytes_vector(r[key]) * r["rows"] for r in parts) / total
-
-        params = lstm.unflatten(average("params"), params)
-        state = {"t": max(r["t"] for r in parts), "m": lstm.unflatten(average("m"), params),
-                 "v": lstm.unflatten(average("v"), params)}
-        train_loss = sum(r["loss"] * r["rows"] for r in parts) / total
+        size = lstm.flatten(params).size
+        mean = summed / total
+        params = lstm.unflatten(mean[:size], params)
+        state = {"t": steps, "m": lstm.unflatten(mean[size : 2 * size], params),
+                 "v": lstm.unflatten(mean[2 * size :], params)}
+        train_loss = loss_sum / total
         scored = score_features(test_table, params, max_len)
         metrics = prediction_metrics(scored).first()
         auc = roc_auc(scored)
