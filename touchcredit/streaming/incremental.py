@@ -13,6 +13,10 @@ State lives in a folder on shared storage:
   whose date or channel moves adds -1 to its old group and +1 to its new one;
   a journey whose closing channel or outcome changes moves its credit. The
   current rollup is the sum of all deltas.
+- ``sessions_base/v=N``: every ``compact_every`` batches, the current value
+  of every session after batch N. Reading the current sessions then needs
+  this snapshot plus the change log of the later batches only, so the cost
+  of a batch does not grow with the number of batches before it.
 - ``applied/batch_id=N``: written last, so a batch counts only once complete.
 
 Every write for batch N depends only on the batches before N and on N's own
@@ -33,6 +37,7 @@ from touchcredit.schemas import JOURNEYS, SESSIONS
 
 SESSION_KEY = ("user_id", "ga_session_id")
 OUTPUTS = ("sessions", "journeys", "daily", "last_click")
+COMPACT_EVERY = 16
 
 
 def _path(state_dir: str, table: str) -> str:
@@ -70,6 +75,17 @@ def _latest(rows: DataFrame, key: tuple[str, ...], columns: list[str]) -> DataFr
     return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
+def _sessions_as_of(spark: SparkSession, state_dir: str, upto: int | None, base: int | None) -> DataFrame:
+    """Current value of every session after batch ``upto``: snapshot ``base`` plus later changes."""
+    columns = _session_columns()
+    tail = _changelog(spark, state_dir, "sessions", SESSIONS, upto)
+    if base is not None:
+        tail = tail.filter(F.col("batch_id") > base)
+        snapshot = spark.read.schema(SESSIONS).parquet(f"{_path(state_dir, 'sessions_base')}/v={base}")
+        tail = tail.unionByName(snapshot.withColumn("batch_id", F.lit(base).cast("long")))
+    return _latest(tail, SESSION_KEY, columns)
+
+
 def _session_columns() -> list[str]:
     return [f.name for f in SESSIONS.fields if f.name not in SESSION_KEY]
 
@@ -104,6 +120,7 @@ def apply_batch(
     outputs: tuple[str, ...] = OUTPUTS,
     min_touchpoints: int = MIN_TOUCHPOINTS,
     done: list[dict] | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> dict | None:
     """Folds one batch of raw hits into the stored state (idempotent per batch_id).
 
@@ -118,10 +135,10 @@ def apply_batch(
     before = [r for r in done if r["batch_id"] < batch_id]
     prev_batch = before[-1]["batch_id"] if before else None
     prev_version = before[-1]["journeys_version"] if before else None
-    columns = _session_columns()
+    base = before[-1]["sessions_base"] if before else None
 
     new_hits = session_hits(hits)
-    earlier = _latest(_changelog(spark, state_dir, "sessions", SESSIONS, prev_batch), SESSION_KEY, columns)
+    earlier = _sessions_as_of(spark, state_dir, prev_batch, base)
     touched_keys = new_hits.select(*SESSION_KEY).distinct()
     previous = earlier.join(touched_keys, list(SESSION_KEY), "left_semi")
     # A stored session folds in like one hit that starts it and carries its outcome,
@@ -143,9 +160,7 @@ def apply_batch(
     version = prev_version
     if "journeys" in outputs or "last_click" in outputs:
         users = updated.select("user_id").distinct()
-        all_sessions = _latest(
-            _changelog(spark, state_dir, "sessions", SESSIONS, batch_id), SESSION_KEY, columns
-        ).join(users, "user_id", "left_semi")
+        all_sessions = _sessions_as_of(spark, state_dir, batch_id, base).join(users, "user_id", "left_semi")
         rebuilt = journeys_from_sessions(all_sessions, min_touchpoints)
         if prev_version is None:
             old = spark.createDataFrame([], JOURNEYS)
@@ -174,11 +189,16 @@ def apply_batch(
         )
         _write(grouped, f"{_path(state_dir, 'daily_delta')}/batch_id={batch_id}")
 
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        snapshot = _sessions_as_of(spark, state_dir, batch_id, base)
+        _write(snapshot.select(*[f.name for f in SESSIONS.fields]), f"{_path(state_dir, 'sessions_base')}/v={batch_id}")
+        base = batch_id
+
     marker = spark.createDataFrame(
-        [(batch_id, label, version)], "batch_id long, label string, journeys_version long"
+        [(batch_id, label, version, base)], "batch_id long, label string, journeys_version long, sessions_base long"
     )
     _write(marker.drop("batch_id").coalesce(1), f"{_path(state_dir, 'applied')}/batch_id={batch_id}")
-    return {"batch_id": batch_id, "label": label, "journeys_version": version}
+    return {"batch_id": batch_id, "label": label, "journeys_version": version, "sessions_base": base}
 
 
 def _last_applied(spark: SparkSession, state_dir: str) -> dict | None:
@@ -189,8 +209,9 @@ def _last_applied(spark: SparkSession, state_dir: str) -> dict | None:
 def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
     """Sessions after the last completed batch."""
     last = _last_applied(spark, state_dir)
-    rows = _changelog(spark, state_dir, "sessions", SESSIONS, last["batch_id"] if last else None)
-    latest = _latest(rows, SESSION_KEY, _session_columns())
+    if not last:
+        return spark.createDataFrame([], SESSIONS)
+    latest = _sessions_as_of(spark, state_dir, last["batch_id"], last["sessions_base"])
     return latest.select(*[f.name for f in SESSIONS.fields])
 
 
