@@ -4,9 +4,10 @@ A journey is a user's whole history: sessions after a purchase still count,
 and several purchases make one conversion whose value is the sum of session
 values. Users with fewer than ``min_touchpoints`` sessions are dropped.
 
-The user-level aggregation collects sessions, never raw hits: the session
-aggregation before it has already reduced a heavy user's hits to one row per
-session, and only the fields a path needs travel through the shuffle.
+The user-level aggregation never sees raw hits: the session aggregation has
+already reduced a heavy user's hits to one row per session, and sessions are
+joined into partial paths per (user, day) before the per-user step, which
+therefore handles one partial per active day instead of every session.
 """
 
 from __future__ import annotations
@@ -20,28 +21,54 @@ from touchcredit.operators.sessions import sessions as build_sessions
 from touchcredit.schemas import JOURNEY_COLUMNS
 
 
-def user_paths(sessions: DataFrame, min_touchpoints: int = MIN_TOUCHPOINTS) -> DataFrame:
+# Width of the time slices a user's sessions are first grouped into, in microseconds.
+DAY_MICROS = 86_400_000_000
+
+
+def user_paths(
+    sessions: DataFrame, min_touchpoints: int = MIN_TOUCHPOINTS, slice_micros: int = DAY_MICROS
+) -> DataFrame:
     """Per user: raw medium and source paths in session order, outcome totals and dates.
 
-    Sessions are ordered by (session_start, ga_session_id).
+    Sessions are ordered by (session_start, ga_session_id). The paths are
+    assembled in two levels so that no task collects all sessions of a heavy
+    user: first per (user, time slice), where each slice's sessions are sorted
+    and joined into partial paths, then per user, where at most one partial
+    per active slice is ordered and concatenated. Slices are contiguous ranges
+    of session_start, so this order equals the order of all sessions.
     """
     visit = F.struct("session_start", "ga_session_id", "channel_medium", "channel_source")
-    per_user = sessions.groupBy("user_id").agg(
+    slice_key = F.floor(F.col("session_start") / F.lit(slice_micros)).alias("_slice")
+    parts = sessions.groupBy("user_id", slice_key).agg(
         F.array_sort(F.collect_list(visit)).alias("_visits"),
-        F.max("has_purchase").alias("has_conversion"),
-        F.sum("purchase_value").alias("conversion_value"),
-        F.count(F.lit(1)).alias("journey_length"),
-        F.min("event_date").alias("first_visit_date"),
-        F.max("event_date").alias("last_visit_date"),
+        F.max("has_purchase").alias("_purchase"),
+        F.sum("purchase_value").alias("_value"),
+        F.count(F.lit(1)).alias("_sessions"),
+        F.min("event_date").alias("_first"),
+        F.max("event_date").alias("_last"),
+    ).select(
+        "user_id",
+        "_slice",
+        F.array_join(F.transform("_visits", lambda v: v["channel_medium"]), PATH_SEPARATOR).alias("_medium"),
+        F.array_join(F.transform("_visits", lambda v: v["channel_source"]), PATH_SEPARATOR).alias("_source"),
+        "_purchase",
+        "_value",
+        "_sessions",
+        "_first",
+        "_last",
+    )
+    per_user = parts.groupBy("user_id").agg(
+        F.array_sort(F.collect_list(F.struct("_slice", "_medium", "_source"))).alias("_parts"),
+        F.max("_purchase").alias("has_conversion"),
+        F.sum("_value").alias("conversion_value"),
+        F.sum("_sessions").alias("journey_length"),
+        F.min("_first").alias("first_visit_date"),
+        F.max("_last").alias("last_visit_date"),
     )
     return per_user.filter(F.col("journey_length") >= F.lit(min_touchpoints)).select(
         "user_id",
-        F.array_join(F.transform("_visits", lambda v: v["channel_medium"]), PATH_SEPARATOR).alias(
-            "journey_medium_path"
-        ),
-        F.array_join(F.transform("_visits", lambda v: v["channel_source"]), PATH_SEPARATOR).alias(
-            "journey_source_path"
-        ),
+        F.array_join(F.transform("_parts", lambda p: p["_medium"]), PATH_SEPARATOR).alias("journey_medium_path"),
+        F.array_join(F.transform("_parts", lambda p: p["_source"]), PATH_SEPARATOR).alias("journey_source_path"),
         F.col("has_conversion").cast("int").alias("has_conversion"),
         "conversion_value",
         F.col("journey_length").cast("long").alias("journey_length"),
