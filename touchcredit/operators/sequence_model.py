@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from touchcredit.constants import CHANNEL_IDS, KNOWN_CHANNELS, OTHER_CHANNEL
 from touchcredit.operators import lstm
-from touchcredit.operators.sequences import class_weights, max_sequence_length, sequence_features, stratified_split
+from touchcredit.operators.sequences import (
+    class_weights,
+    kept_steps,
+    max_sequence_length,
+    pad_right,
+    sequence_features,
+    stratified_split,
+)
 
 # Bounds on the rows one training shard holds.
 MIN_ROWS_PER_SHARD = 2_000
@@ -43,10 +50,12 @@ class SequenceModel:
 # ---------------------------------------------------------------- data
 
 def training_rows(journeys: DataFrame, max_len: int, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """(user_id, features, label, split) for every journey."""
-    feats = sequence_features(journeys, max_len)
-    split = stratified_split(journeys, test_fraction, seed).select("user_id", "split")
-    return feats.join(split, "user_id")
+    """(user_id, features, label, split) for every journey, features carried through the split."""
+    with_features = journeys.select(
+        "user_id", "has_conversion", pad_right(kept_steps(max_len), max_len).alias("features")
+    )
+    split = stratified_split(with_features, test_fraction, seed, carry=("features",))
+    return split.select("user_id", "features", F.col("label").cast("float").alias("label"), "split")
 
 
 def _to_array(features: pd.Series, max_len: int) -> np.ndarray:
@@ -236,9 +245,10 @@ def fit_sequence_model(
         state = {"t": steps, "m": lstm.unflatten(mean[size : 2 * size], params),
                  "v": lstm.unflatten(mean[2 * size :], params)}
         train_loss = loss_sum / total
-        scored = score_features(test_table, params, max_len)
+        scored = score_features(test_table, params, max_len).persist()
         metrics = prediction_metrics(scored).first()
         auc = roc_auc(scored)
+        scored.unpersist()
         history.append({"epoch": epoch + 1, "loss": train_loss, "val_loss": metrics["loss"],
                         "val_accuracy": metrics["accuracy"], "val_auc": auc, "learning_rate": lr})
         if auc > best[0]:
@@ -332,11 +342,11 @@ def _saliency_fn(bc, max_len: int):
 def touch_saliency(journeys: DataFrame, model: SequenceModel) -> DataFrame:
     """(user_id, step, channel, saliency) for every kept step of every converting journey."""
     converting = journeys.filter(F.col("has_conversion") == 1)
-    feats = sequence_features(converting, model.max_len).join(
-        converting.select("user_id", "channel_list"), "user_id"
+    feats = converting.select(
+        "user_id", pad_right(kept_steps(model.max_len), model.max_len).alias("features"), "channel_list"
     )
     bc = _broadcast_model(journeys.sparkSession, model.params)
-    return feats.select("user_id", "features", "channel_list").mapInPandas(
+    return feats.mapInPandas(
         _saliency_fn(bc, model.max_len), schema="user_id string, step int, channel string, saliency double"
     )
 

@@ -85,7 +85,9 @@ def _split_hash(seed: int):
     return F.xxhash64(F.lit(seed), F.col("user_id"))
 
 
-def stratified_split(journeys: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+def stratified_split(
+    journeys: DataFrame, test_fraction: float = 0.2, seed: int = 42, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """(user_id, label, split): held-out 'test' rows per label, the rest 'train'.
 
     Journeys are ranked within their label by a seeded hash of the user id,
@@ -93,9 +95,12 @@ def stratified_split(journeys: DataFrame, test_fraction: float = 0.2, seed: int
     hash bucket) in parallel; bucket offsets come from a per-bucket count
     table of at most 2 x SPLIT_BUCKETS rows. Per label the test count is
     floor(test_fraction x N) plus at most one, so the total is
-    ceil(test_fraction x total).
+    ceil(test_fraction x total). Columns named in ``carry`` ride along, so
+    callers need no join back to the journeys.
     """
-    rows = journeys.select("user_id", F.col("has_conversion").cast("int").alias("label")).withColumn(
+    rows = journeys.select(
+        "user_id", F.col("has_conversion").cast("int").alias("label"), *carry
+    ).withColumn(
         "_h", _split_hash(seed)
     )
     rows = rows.withColumn("_b", F.pmod(F.shiftrightunsigned("_h", 54), F.lit(SPLIT_BUCKETS)))
@@ -121,6 +126,7 @@ def stratified_split(journeys: DataFrame, test_fraction: float = 0.2, seed: int
         "user_id",
         "label",
         F.when(F.col("_rank") <= F.col("_quota"), F.lit("test")).otherwise(F.lit("train")).alias("split"),
+        *carry,
     )
 
 
