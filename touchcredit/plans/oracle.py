@@ -4,7 +4,8 @@ Each ``sql/<query>.sql`` file states one query's result over views named
 like the tables (``site_events``, ``journey_snapshots``, ``model_shares``,
 ``sequence_shares``). Files may read the derived relations ``sessions``,
 ``user_paths`` and ``journeys`` (defined by their own files) and embed
-``(JOURNEY_CREDIT)`` or ``(COALITIONS)`` as subqueries; :func:`oracle_queries`
+another file's statement as a subquery through a marker such as
+``(COALITIONS)``; :func:`oracle_queries`
 expands them into self-contained statements. The tests run these in DuckDB
 and compare with the Spark results.
 """
@@ -16,7 +17,14 @@ from importlib import resources
 
 # Derived relations, in dependency order.
 _DERIVED = ("sessions", "user_paths", "journeys")
-_SUBQUERIES = {"(JOURNEY_CREDIT)": "journey_credit", "(COALITIONS)": "coalitions"}
+_SUBQUERIES = {
+    "(JOURNEY_CREDIT)": "journey_credit",
+    "(COALITIONS)": "coalitions",
+    "(MARKOV_REMOVAL_EFFECTS)": "markov_removal_effects",
+    "(MARKOV_CONVERTING_REMOVAL_EFFECTS)": "markov_converting_removal_effects",
+}
+# Building blocks that state part of a query and are not queries themselves.
+_PARTS = ("markov_converting_removal_effects",)
 
 
 def _raw() -> dict[str, str]:
@@ -48,4 +56,4 @@ def _expand(name: str, raw: dict[str, str]) -> str:
 
 def oracle_queries() -> dict[str, str]:
     raw = _raw()
-    return {name: _expand(name, raw) for name in sorted(raw)}
+    return {name: _expand(name, raw) for name in sorted(raw) if name not in _PARTS}
