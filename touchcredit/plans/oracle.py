@@ -22,6 +22,18 @@ _SUBQUERIES = {
     "(COALITIONS)": "coalitions",
     "(MARKOV_REMOVAL_EFFECTS)": "markov_removal_effects",
     "(MARKOV_CONVERTING_REMOVAL_EFFECTS)": "markov_converting_removal_effects",
+    "(FIRST_CLICK)": "first_click",
+    "(LAST_CLICK)": "last_click",
+    "(LINEAR)": "linear",
+    "(TIME_DECAY)": "time_decay",
+    "(POSITION_BASED)": "position_based",
+    "(MARKOV)": "markov",
+    "(SHAPLEY)": "shapley",
+    "(COMPARE_MODELS)": "compare_models",
+    "(JOURNEY_KPIS)": "journey_kpis",
+    "(CHANNEL_JOURNEY_STATS)": "channel_journey_stats",
+    "(CHANNEL_POSITIONS)": "channel_positions",
+    "(CHANNEL_FREQUENCY)": "channel_frequency",
 }
 # Building blocks that state part of a query and are not queries themselves.
 _PARTS = ("markov_converting_removal_effects",)
