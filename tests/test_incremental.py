@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.oracle_compare import same_rows
+from touchcredit.operators import describe
 from touchcredit.operators.journeys import journeys
 from touchcredit.operators.rules import last_click
 from touchcredit.operators.sessions import sessions
@@ -17,22 +18,12 @@ from touchcredit.streaming import (
     upsert_shards,
 )
 from touchcredit.streaming.jobs import event_stream, run_event_stream
-from touchcredit.functions.channels import map_channel
 
 
 def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def _daily(spark, events):
-    s = sessions(events)
-    return s.groupBy("event_date", map_channel(F.col("channel_medium")).alias("channel")).agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_if(F.col("has_purchase") == 1).alias("purchasing_sessions"),
-        F.coalesce(F.sum("purchase_value"), F.lit(0.0)).alias("revenue"),
-    )
-
-
 def test_upsert_matches_batch_and_resumes(spark, data_root, scratch):
     events = read_events(spark, os.path.join(data_root, "sf0.001"))
     shards = sorted(r[0] for r in events.select("shard_date").distinct().collect())
@@ -43,7 +34,7 @@ def test_upsert_matches_batch_and_resumes(spark, data_root, scratch):
     upsert_shards(spark, events, state, shards, outputs=("sessions", "journeys", "daily", "last_click"))
     assert same_rows(_rows(current_journeys(spark, state)), _rows(journeys(events)))[0]
     assert same_rows(_rows(current_sessions(spark, state)), _rows(sessions(events)))[0]
-    assert same_rows(_rows(daily_channel_sessions(spark, state)), _rows(_daily(spark, events)))[0]
+    assert same_rows(_rows(daily_channel_sessions(spark, state)), _rows(describe.daily_channel_sessions(sessions(events))))[0]
     assert same_rows(_rows(last_click_shares(spark, state)), _rows(last_click(journeys(events))))[0]
 
 

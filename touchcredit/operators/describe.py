@@ -138,6 +138,27 @@ def journey_summary(journeys: DataFrame) -> DataFrame:
     return kpis.join(F.broadcast(touches.withColumn("_k", F.lit(1))), "_k").drop("_k")
 
 
+def daily_channel_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions, purchasing sessions and revenue per (session date, entry channel)."""
+    channel = map_channel(F.col("channel_medium"))
+    return sessions.groupBy("event_date", channel.alias("channel")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("has_purchase") == 1).alias("purchasing_sessions"),
+        F.coalesce(F.sum("purchase_value"), F.lit(0.0)).alias("revenue"),
+    )
+
+
+def channel_path_frequency(journeys: DataFrame) -> DataFrame:
+    """Journeys, conversions and conversion rate per distinct channel path; most frequent first."""
+    grouped = journeys.groupBy("journey_path").agg(
+        F.count(F.lit(1)).alias("journeys"),
+        F.count_if(F.col("has_conversion") == 1).alias("conversions"),
+    )
+    return grouped.withColumn("conversion_rate", F.col("conversions") / F.col("journeys")).orderBy(
+        F.col("journeys").desc(), F.col("journey_path")
+    )
+
+
 def approx_channel_reach(sessions: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct users per entry channel, from HyperLogLog sketches.
 

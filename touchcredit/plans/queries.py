@@ -271,6 +271,16 @@ def approx_channel_reach_query(spark: SparkSession, root: str) -> DataFrame:
     return describe.approx_channel_reach(build_sessions(read_events(spark, root)))
 
 
+def daily_channel_sessions_query(spark: SparkSession, root: str) -> DataFrame:
+    """Daily entry-channel report over all sessions (no minimum session count)."""
+    return describe.daily_channel_sessions(build_sessions(read_events(spark, root)))
+
+
+def channel_path_frequency_query(spark: SparkSession, root: str) -> DataFrame:
+    """Most frequent channel paths with their conversion rates."""
+    return describe.channel_path_frequency(events_journeys(spark, root))
+
+
 def approx_length_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
     return describe.approx_length_quantiles(events_journeys(spark, root))
 
