@@ -49,3 +49,27 @@ def test_stream_matches_batch(spark, data_root, scratch):
     run_event_stream(spark, event_stream(spark, landing, files_per_batch=3), state, ckpt, ("sessions", "journeys"))
     assert same_rows(_rows(current_journeys(spark, state)), _rows(journeys(subset)))[0]
     assert same_rows(_rows(current_sessions(spark, state)), _rows(sessions(subset)))[0]
+
+
+def test_stream_restart_continues_without_loss_or_double_counting(spark, data_root, scratch):
+    events = read_events(spark, os.path.join(data_root, "sf0.001"))
+    shards = sorted(r[0] for r in events.select("shard_date").distinct().collect())[:10]
+    landing = os.path.join(scratch, "landing")
+    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+
+    def land(batch):
+        for shard in batch:
+            events.filter(F.col("shard_date") == shard).coalesce(1).write.parquet(
+                os.path.join(landing, f"shard={shard}")
+            )
+
+    land(shards[:5])
+    run_event_stream(spark, event_stream(spark, landing, files_per_batch=2), state, ckpt, ("sessions", "journeys", "last_click"))
+    land(shards[5:])
+    # the same checkpoint picks up only the new files; a third run finds nothing new
+    run_event_stream(spark, event_stream(spark, landing, files_per_batch=2), state, ckpt, ("sessions", "journeys", "last_click"))
+    run_event_stream(spark, event_stream(spark, landing, files_per_batch=2), state, ckpt, ("sessions", "journeys", "last_click"))
+    subset = events.filter(F.col("shard_date").isin(shards))
+    assert same_rows(_rows(current_sessions(spark, state)), _rows(sessions(subset)))[0]
+    assert same_rows(_rows(current_journeys(spark, state)), _rows(journeys(subset)))[0]
+    assert same_rows(_rows(last_click_shares(spark, state)), _rows(last_click(journeys(subset))))[0]
