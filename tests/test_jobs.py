@@ -35,3 +35,13 @@ def test_snapshot_load_quarantines(spark, data_root):
     usable = jobs.journey_snapshot_load_job(spark, root)
     assert usable.filter("has_conversion not in (0, 1) or size(channel_list) = 0").count() == 0
     assert usable.count() < spark.read.parquet(os.path.join(root, "journey_snapshots.parquet")).count()
+
+
+def test_load_or_extract_journeys(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    fresh = jobs.load_or_extract_journeys(spark, os.path.join(scratch, "missing_export"), root)
+    assert same_rows(_rows(fresh), _rows(queries.journeys_query(spark, root)))[0]
+    folder = run_dir(spark, "test_export")
+    jobs.store_journeys(fresh, folder)
+    saved = jobs.load_or_extract_journeys(spark, f"{folder}/journeys_csv", root)
+    assert same_rows(_rows(saved), _rows(fresh))[0]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +112,18 @@ def read_back_journeys(spark: SparkSession, folder: str) -> DataFrame:
     return read_journey_export(spark, f"{folder}/journeys_csv")
 
 
+def load_or_extract_journeys(spark: SparkSession, export_path: str, root: str) -> DataFrame:
+    """Saved journeys from a text export, or journeys extracted afresh from the events
+    under ``root`` (and stored with their export) when no export exists there."""
+    try:
+        return read_journey_export(spark, export_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+    log.info("no journey export at %s; extracting journeys from %s", export_path, root)
+    return store_journeys(build_journeys(read_events(spark, root)), run_dir(spark, "journey_extraction"))
+
+
 def dashboard_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Recomputes every table behind the dashboard views and lists them.
 
