@@ -166,15 +166,22 @@ def budget_recommendation(comparison: DataFrame, threshold: float = BUDGET_THRES
     return comparison.select("channel", delta.alias("delta_points"), label.alias("recommendation"))
 
 
+# Percentages are compared at this many decimals, so models whose shares are equal
+# in exact arithmetic tie (and go to the earlier model) despite summation noise.
+TIE_DECIMALS = 9
+
+
 def _extremes(comparison: DataFrame, models: list[str]) -> DataFrame:
     """Adds highest/lowest model and percent (ties to the earliest model) and the spread."""
     cells = _percent_cells(comparison, models)
-    high = F.array_max(
-        F.transform(cells, lambda c: F.struct(c["percent"].alias("p"), (-c["model_index"]).alias("o"), c["model"].alias("m")))
-    )
-    low = F.array_min(
-        F.transform(cells, lambda c: F.struct(c["percent"].alias("p"), c["model_index"].alias("o"), c["model"].alias("m")))
-    )
+
+    def keyed(c, order):
+        return F.struct(
+            F.round(c["percent"], TIE_DECIMALS).alias("k"), order.alias("o"), c["percent"].alias("p"), c["model"].alias("m")
+        )
+
+    high = F.array_max(F.transform(cells, lambda c: keyed(c, -c["model_index"])))
+    low = F.array_min(F.transform(cells, lambda c: keyed(c, c["model_index"])))
     return comparison.select(
         "*",
         high["m"].alias("highest_model"),

@@ -9,10 +9,10 @@ cells AS (
   FROM c
 ), hi AS (
   SELECT channel, model AS highest_model, pct AS hp FROM (
-    SELECT *, row_number() OVER (PARTITION BY channel ORDER BY pct DESC, idx) AS rn FROM cells) WHERE rn = 1
+    SELECT *, row_number() OVER (PARTITION BY channel ORDER BY round(pct, 9) DESC, idx) AS rn FROM cells) WHERE rn = 1
 ), lo AS (
   SELECT channel, model AS lowest_model, pct AS lp FROM (
-    SELECT *, row_number() OVER (PARTITION BY channel ORDER BY pct, idx) AS rn FROM cells) WHERE rn = 1
+    SELECT *, row_number() OVER (PARTITION BY channel ORDER BY round(pct, 9), idx) AS rn FROM cells) WHERE rn = 1
 ), st AS (SELECT * FROM (CHANNEL_JOURNEY_STATS)),
 po AS (SELECT * FROM (CHANNEL_POSITIONS))
 SELECT hi.channel, highest_model, lowest_model, hp - lp AS spread_points,

@@ -9,10 +9,10 @@ WITH c AS (
   WHERE cell IS NOT NULL
 ), hi AS (
   SELECT channel, model AS highest_model, pct AS highest_percent FROM (
-    SELECT *, row_number() OVER (PARTITION BY channel ORDER BY pct DESC, idx) AS rn FROM c) WHERE rn = 1
+    SELECT *, row_number() OVER (PARTITION BY channel ORDER BY round(pct, 9) DESC, idx) AS rn FROM c) WHERE rn = 1
 ), lo AS (
   SELECT channel, model AS lowest_model, pct AS lowest_percent FROM (
-    SELECT *, row_number() OVER (PARTITION BY channel ORDER BY pct, idx) AS rn FROM c) WHERE rn = 1
+    SELECT *, row_number() OVER (PARTITION BY channel ORDER BY round(pct, 9), idx) AS rn FROM c) WHERE rn = 1
 )
 SELECT hi.channel, highest_model, highest_percent, lowest_model, lowest_percent,
        highest_percent - lowest_percent AS spread_points,
