@@ -49,3 +49,27 @@ def test_sequence_vs_statistical(spark, table):
     seq = spark.createDataFrame([("v", 0.5), ("q", 0.5)], "channel string, lstm_deep_learning double")
     out = {r["channel"]: tuple(r)[1:] for r in compare.sequence_vs_statistical(table, seq).collect()}
     assert out["q"] == (0.0, 0.0, 0.5) and out["w"] == (0.1875, 0.25, 0.0)
+
+
+def test_length_bins_cover_every_journey(spark):
+    from tests.helpers import journey_rows
+    from touchcredit.operators.describe import length_bins
+
+    rows = [(f"u{k}", ["direct"] * (1 + k % 13), k % 2, 0.0) for k in range(100)]
+    out = length_bins(journey_rows(spark, rows), bins=4).collect()
+    assert len(out) == 4 and sum(r["journeys"] for r in out) == 100
+    assert out[0]["lower"] == 1.0 and out[-1]["upper"] == pytest.approx(14.0)
+    assert sum(r["converting"] for r in out) == 50
+
+
+def test_read_event_source_formats(spark, data_root, tmp_path):
+    import os
+
+    from touchcredit.sources import read_event_source, read_events
+
+    events = read_events(spark, os.path.join(data_root, "sf0.001"))
+    events.write.json(str(tmp_path / "json"))
+    back = read_event_source(spark, str(tmp_path / "json"), fmt="json")
+    assert back.count() == events.count() and back.schema == events.schema
+    events.createOrReplaceTempView("export_view")
+    assert read_event_source(spark, table="export_view").count() == events.count()

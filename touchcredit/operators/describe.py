@@ -60,6 +60,28 @@ def length_histogram(journeys: DataFrame) -> DataFrame:
     ).orderBy("journey_length")
 
 
+def length_bins(journeys: DataFrame, bins: int = 20) -> DataFrame:
+    """Journey lengths in at most ``bins`` equal-width bins over [shortest, longest].
+
+    Built from the per-length histogram (one row per distinct length), so the
+    binning never touches the journeys again. Bin k covers [lower, upper);
+    the last bin also holds the longest length.
+    """
+    per_length = length_histogram(journeys).withColumn("_k", F.lit(1))
+    span = per_length.groupBy("_k").agg(F.min("journey_length").alias("_lo"), F.max("journey_length").alias("_hi"))
+    width = F.greatest((F.col("_hi") - F.col("_lo") + 1) / F.lit(float(bins)), F.lit(1.0))
+    # span is a single row: a constant key repeats it beside every length
+    with_span = per_length.join(F.broadcast(span), "_k").withColumn("_width", width)
+    bin_index = F.least(F.floor((F.col("journey_length") - F.col("_lo")) / F.col("_width")), F.lit(bins - 1))
+    binned = with_span.withColumn("bin", bin_index.cast("int"))
+    return binned.groupBy("bin").agg(
+        (F.first("_lo") + F.col("bin") * F.first("_width")).alias("lower"),
+        (F.first("_lo") + (F.col("bin") + 1) * F.first("_width")).alias("upper"),
+        F.sum("journeys").alias("journeys"),
+        F.sum("converting").alias("converting"),
+    ).orderBy("bin")
+
+
 def _touch_funnel(journeys: DataFrame, index: int) -> DataFrame:
     grouped = journeys.select(
         F.try_element_at("channel_list", F.lit(index)).alias("channel"), "has_conversion"

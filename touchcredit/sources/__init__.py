@@ -1,6 +1,6 @@
 """Readers and writers of the tables the jobs exchange."""
 
-from touchcredit.sources.events import read_events
+from touchcredit.sources.events import read_event_source, read_events
 from touchcredit.sources.results import (
     read_comparison,
     read_model_shares,
@@ -19,6 +19,7 @@ from touchcredit.sources.tables import read_optional_table, read_table, table_pa
 
 __all__ = [
     "read_comparison",
+    "read_event_source",
     "read_events",
     "read_journey_export",
     "read_journey_snapshots",

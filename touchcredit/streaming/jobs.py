@@ -13,16 +13,18 @@ from touchcredit.streaming.incremental import OUTPUTS, applied_batches, apply_ba
 log = logging.getLogger(__name__)
 
 
-def event_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def event_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
     """Export shard files arriving in ``landing_dir`` as a stream with the declared schema.
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch.
+    Files (of any file format Spark reads) are taken oldest first,
+    ``files_per_batch`` per micro-batch.
     """
     return (
         spark.readStream.schema(EVENTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
+        .format(fmt)
+        .load(landing_dir)
     )
 
 
