@@ -7,7 +7,7 @@ the sequence cap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.constants import (
@@ -60,23 +60,44 @@ def step_features(channel_list: str = "channel_list", ids: dict[str, int] | None
     )
 
 
-def kept_steps(max_len: int, channel_list: str = "channel_list"):
-    """The last ``max_len`` steps' features, positions from the untruncated journey."""
+def _as_column(value):
+    return value if isinstance(value, Column) else F.lit(value)
+
+
+def kept_steps(max_len, channel_list: str = "channel_list"):
+    """The last ``max_len`` steps' features, positions from the untruncated journey.
+
+    ``max_len`` is an int or an integer column.
+    """
     n = F.size(channel_list)
-    start = F.greatest(n - F.lit(max_len) + 1, F.lit(1))
-    return F.slice(step_features(channel_list), start, F.lit(max_len))
+    cap = _as_column(max_len)
+    start = F.greatest(n - cap + 1, F.lit(1))
+    return F.slice(step_features(channel_list), start, cap)
 
 
-def pad_right(steps, max_len: int):
+def pad_right(steps, max_len):
     pad = F.array(F.lit(PAD_VALUE).cast("float"), F.lit(PAD_VALUE).cast("float"))
-    return F.concat(steps, F.array_repeat(pad, F.lit(max_len) - F.size(steps)))
+    return F.concat(steps, F.array_repeat(pad, _as_column(max_len) - F.size(steps)))
+
 
+def sequence_features(journeys: DataFrame, max_len: int | None = None) -> DataFrame:
+    """(user_id, features, label): last max_len touches, right-padded with [-1, -1].
 
-def sequence_features(journeys: DataFrame, max_len: int) -> DataFrame:
-    """(user_id, features, label): last max_len touches, right-padded with [-1, -1]."""
-    return journeys.select(
+    Without ``max_len`` the cap of :func:`sequence_length_cap` over the same
+    journeys is used. It is a one-row table repeated beside every journey, so
+    the cap and the features come from one plan over the journeys.
+    """
+    if max_len is not None:
+        return journeys.select(
+            "user_id",
+            pad_right(kept_steps(max_len), max_len).alias("features"),
+            F.col("has_conversion").cast("float").alias("label"),
+        )
+    cap = F.broadcast(sequence_length_cap(journeys).select(F.lit(1).alias("_k"), "max_len"))
+    with_cap = journeys.withColumn("_k", F.lit(1)).join(cap, "_k")
+    return with_cap.select(
         "user_id",
-        pad_right(kept_steps(max_len), max_len).alias("features"),
+        pad_right(kept_steps(F.col("max_len")), F.col("max_len")).alias("features"),
         F.col("has_conversion").cast("float").alias("label"),
     )
 

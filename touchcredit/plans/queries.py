@@ -296,8 +296,7 @@ def encode_channels_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sequence_features_query(spark: SparkSession, root: str) -> DataFrame:
-    j = events_journeys(spark, root)
-    return sequences.sequence_features(j, sequences.max_sequence_length(j))
+    return sequences.sequence_features(events_journeys(spark, root))
 
 
 def stratified_split_query(spark: SparkSession, root: str) -> DataFrame:
