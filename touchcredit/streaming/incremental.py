@@ -140,7 +140,9 @@ def apply_batch(
     new_hits = session_hits(hits)
     earlier = _sessions_as_of(spark, state_dir, prev_batch, base)
     touched_keys = new_hits.select(*SESSION_KEY).distinct()
-    previous = earlier.join(touched_keys, list(SESSION_KEY), "left_semi")
+    # Stored values of the sessions this batch touches: read for the merge and,
+    # negated, for the daily deltas, so it is kept for the length of the batch.
+    previous = earlier.join(touched_keys, list(SESSION_KEY), "left_semi").persist()
     # A stored session folds in like one hit that starts it and carries its outcome,
     # so one aggregation merges old sessions with the batch's hits.
     as_hits = previous.select(
@@ -189,6 +191,7 @@ def apply_batch(
         )
         _write(grouped, f"{_path(state_dir, 'daily_delta')}/batch_id={batch_id}")
 
+    previous.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:
         snapshot = _sessions_as_of(spark, state_dir, batch_id, base)
         _write(snapshot.select(*[f.name for f in SESSIONS.fields]), f"{_path(state_dir, 'sessions_base')}/v={batch_id}")
