@@ -17,12 +17,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit.constants import CHANNEL_IDS, KNOWN_CHANNELS, OTHER_CHANNEL
 from touchcredit.operators import lstm
+from touchcredit.sources.tables import is_missing_path
 from touchcredit.operators.sequences import (
     class_weights,
     kept_steps,
@@ -290,8 +292,10 @@ def load_model(spark: SparkSession, path: str) -> SequenceModel:
     try:
         weights = spark.read.parquet(f"{path}/weights").collect()
         meta = json.loads(spark.read.parquet(f"{path}/meta").first()["meta"])
-    except Exception as err:
-        raise FileNotFoundError(f"no stored sequence model at {path}") from err
+    except AnalysisException as err:
+        if is_missing_path(err):
+            raise FileNotFoundError(f"no stored sequence model at {path}") from err
+        raise
     params = {r["name"]: np.asarray(r["values"], dtype=float).reshape(r["shape"]) for r in weights}
     return SequenceModel(params=params, max_len=int(meta["max_len"]), encoding=meta["encoding"], history=meta["history"])
 

@@ -29,6 +29,7 @@ from touchcredit.sources import (
     write_journey_export,
     write_journey_table,
 )
+from touchcredit.sources.tables import is_missing_path
 from touchcredit.streaming import current_journeys, upsert_shards
 from touchcredit.workspace import run_dir
 
@@ -118,7 +119,7 @@ def load_or_extract_journeys(spark: SparkSession, export_path: str, root: str) -
     try:
         return read_journey_export(spark, export_path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        if not is_missing_path(err):
             raise
     log.info("no journey export at %s; extracting journeys from %s", export_path, root)
     return store_journeys(build_journeys(read_events(spark, root)), run_dir(spark, "journey_extraction"))

@@ -24,11 +24,18 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(table_path(root, name))
 
 
+def is_missing_path(err: Exception) -> bool:
+    """True when a read failed only because its path does not exist."""
+    return isinstance(err, AnalysisException) and (
+        "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+    )
+
+
 def read_optional_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The table, or None when its path does not exist."""
     try:
         return read_table(spark, root, name)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if is_missing_path(err):
             return None
         raise

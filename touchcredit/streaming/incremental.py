@@ -26,6 +26,7 @@ therefore ends in the same state: nothing is lost or counted twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ from touchcredit.functions.channels import map_channel
 from touchcredit.operators.journeys import journeys_from_sessions
 from touchcredit.operators.sessions import aggregate_sessions, session_hits
 from touchcredit.schemas import JOURNEYS, SESSIONS
+from touchcredit.sources.tables import is_missing_path
 
 SESSION_KEY = ("user_id", "ga_session_id")
 OUTPUTS = ("sessions", "journeys", "daily", "last_click")
@@ -48,8 +50,10 @@ def applied_batches(spark: SparkSession, state_dir: str) -> list[dict]:
     """Markers of completed batches (one small row each), in batch order."""
     try:
         rows = spark.read.parquet(_path(state_dir, "applied")).collect()
-    except Exception:
-        return []
+    except AnalysisException as err:
+        if is_missing_path(err):
+            return []
+        raise
     return sorted((r.asDict() for r in rows), key=lambda r: r["batch_id"])
 
 
@@ -64,8 +68,10 @@ def _changelog(spark: SparkSession, state_dir: str, table: str, schema, upto: in
         return empty
     try:
         df = spark.read.schema(empty.schema).parquet(_path(state_dir, table))
-    except Exception:
-        return empty
+    except AnalysisException as err:
+        if is_missing_path(err):
+            return empty
+        raise
     return df.filter(F.col("batch_id") <= upto)
 
 
