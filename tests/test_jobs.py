@@ -45,3 +45,10 @@ def test_load_or_extract_journeys(spark, data_root, scratch):
     jobs.store_journeys(fresh, folder)
     saved = jobs.load_or_extract_journeys(spark, f"{folder}/journeys_csv", root)
     assert same_rows(_rows(saved), _rows(fresh))[0]
+
+
+def test_dashboard_refresh_lists_every_view(spark, data_root):
+    out = jobs.dashboard_refresh_job(spark, os.path.join(data_root, "sf0.001")).collect()
+    views = {r["view"] for r in out}
+    assert views == {"overview", "attribution", "deep_dive", "sequence"}
+    assert all(r["rows"] > 0 for r in out)

@@ -21,7 +21,7 @@ from touchcredit.constants import (
     VALUATION_THRESHOLD,
 )
 from touchcredit.functions.channels import strip_outer_space
-from touchcredit.operators.markov import markov
+from touchcredit.operators.markov import markov, markov_shares
 from touchcredit.operators.rules import rule_credit_long
 from touchcredit.operators.shapley import shapley
 
@@ -31,10 +31,15 @@ def model_columns(comparison: DataFrame) -> list[str]:
     return [c for c in comparison.columns if c != "channel"]
 
 
-def shares_long(journeys: DataFrame) -> DataFrame:
-    """(model, channel, share) of the seven statistical models over one journey table."""
+def shares_long(journeys: DataFrame, removal_effects: DataFrame | None = None) -> DataFrame:
+    """(model, channel, share) of the seven statistical models over one journey table.
+
+    Pass ``removal_effects`` when they are computed anyway, so the Markov
+    solve runs once.
+    """
     rules_long = rule_credit_long(journeys, RULE_MODELS).select("model", "channel", "share")
-    markov_long = markov(journeys).select(F.lit("markov").alias("model"), "channel", "share")
+    shares = markov(journeys) if removal_effects is None else markov_shares(removal_effects)
+    markov_long = shares.select(F.lit("markov").alias("model"), "channel", "share")
     shapley_long = shapley(journeys).select(F.lit("shapley").alias("model"), "channel", "share")
     return rules_long.unionByName(markov_long).unionByName(shapley_long)
 
@@ -52,13 +57,13 @@ def order_comparison(comparison: DataFrame) -> DataFrame:
     return comparison.orderBy(F.col(lead).desc(), F.col("channel"))
 
 
-def compare_models(journeys: DataFrame) -> DataFrame:
+def compare_models(journeys: DataFrame, removal_effects: DataFrame | None = None) -> DataFrame:
     """All seven statistical models on the same journeys, shares side by side.
 
     Callers that reuse ``journeys`` for several models should persist or
     store it first, so the event aggregation runs once.
     """
-    return order_comparison(wide_from_long(shares_long(journeys)))
+    return order_comparison(wide_from_long(shares_long(journeys, removal_effects)))
 
 
 def unpivot_models(comparison: DataFrame) -> DataFrame:

@@ -210,9 +210,10 @@ def sequence_vs_statistical_query(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_report_query(spark: SparkSession, root: str) -> DataFrame:
     j = events_journeys(spark, root)
+    effects = mk.markov_removal_effects(j)
     return compare.channel_report(
-        compare.compare_models(j),
-        mk.markov_removal_effects(j),
+        compare.compare_models(j, effects),
+        effects,
         read_sequence_shares(spark, root),
         describe.journey_kpis(j),
     )
