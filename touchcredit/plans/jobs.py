@@ -53,8 +53,9 @@ def journey_extraction_job(spark: SparkSession, root: str, min_touchpoints: int
     """Raw export shards to the stored journey table and its text export; logs the KPIs."""
     folder = run_dir(spark, "journey_extraction")
     stored = store_journeys(build_journeys(read_events(spark, root), min_touchpoints), folder)
-    kpis = describe.journey_kpis(stored).first()
-    log.info("journeys stored at %s: %s", folder, kpis.asDict() if kpis else None)
+    kpis = describe.journey_kpis(stored)
+    kpis.write.mode("overwrite").option("header", True).csv(f"{folder}/journey_kpis")
+    log.info("journeys stored at %s: %s", folder, kpis.first().asDict())
     return stored
 
 

@@ -9,6 +9,7 @@ again, as a scheduled scoring job would.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from touchcredit.plans.queries import events_journeys
 from touchcredit.sources import read_events
 from touchcredit.workspace import run_dir, shared_dir
 
+log = logging.getLogger(__name__)
+
 TRAINING = {"epochs": 50, "batch_size": 32, "lr": 1e-3, "seed": 42, "test_fraction": 0.2}
 
 
@@ -88,23 +91,25 @@ def sequence_attribution_query(spark: SparkSession, root: str) -> DataFrame:
 
 def sequence_model_training_job(spark: SparkSession, root: str) -> DataFrame:
     """End-to-end learned job: features, split, weighted training, evaluation, stored
-    model and saliency-based channel shares. Returns the channel shares; the
-    split summary and held-out metrics are logged with the model."""
+    model and saliency-based channel shares. The split summary, training
+    history, held-out metrics and shares are written under a new run folder;
+    the shares, read back, are returned."""
     journeys = events_journeys(spark, root).persist()
+    out = run_dir(spark, "sequence_model_training")
     try:
-        summary = training_set_summary(stratified_split(journeys), sequence_length_cap(journeys)).collect()
-        model = train_and_store(spark, root)
         split = stratified_split(journeys, TRAINING["test_fraction"], TRAINING["seed"])
-        metrics = sm.evaluate_predictions(split, sm.score_journeys(journeys, model)).first()
+        summary = training_set_summary(split, sequence_length_cap(journeys))
+        summary.write.mode("overwrite").option("header", True).csv(f"{out}/training_set_summary")
+        model = train_and_store(spark, root)
+        sm.history_frame(spark, model).write.mode("overwrite").option("header", True).csv(f"{out}/history")
+        metrics = sm.evaluate_predictions(split, sm.score_journeys(journeys, model))
+        metrics.write.mode("overwrite").option("header", True).csv(f"{out}/evaluation")
         shares = sm.sequence_attribution(sm.touch_saliency(journeys, model))
-        out = run_dir(spark, "sequence_model_training")
         shares.write.mode("overwrite").option("header", True).csv(f"{out}/sequence_shares")
         result = spark.read.option("header", True).schema("channel string, lstm_deep_learning double").csv(
             f"{out}/sequence_shares"
         )
     finally:
         journeys.unpersist()
-    import logging
-
-    logging.getLogger(__name__).info("split summary %s; held-out metrics %s", summary, metrics)
+    log.info("sequence model training written to %s", out)
     return result.orderBy(F.col("lstm_deep_learning").desc())
