@@ -79,14 +79,19 @@ def events_journeys(spark: SparkSession, root: str, min_touchpoints: int = MIN_T
 
 
 def sessions_query(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (user, session id): entry medium and source of the earliest hit,
+    first date and start, purchase flag and the larger purchase value."""
     return build_sessions(read_events(spark, root))
 
 
 def user_paths_query(spark: SparkSession, root: str) -> DataFrame:
+    """Users with at least two sessions: raw medium and source paths in session order,
+    conversion flag, summed value, session count and first and last dates."""
     return J.user_paths(build_sessions(read_events(spark, root)))
 
 
 def journeys_query(spark: SparkSession, root: str) -> DataFrame:
+    """The journey table: user paths plus the mapped channel list and channel path; missing value becomes 0.0."""
     return events_journeys(spark, root)
 
 
@@ -98,96 +103,118 @@ def map_paths_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attribution_input_query(spark: SparkSession, root: str) -> DataFrame:
+    """(path, conversion) per journey, the only input the statistical models see."""
     return J.attribution_input(events_journeys(spark, root))
 
 
 def journeys_with_channel_query(spark: SparkSession, root: str, channel: str = "paid_search") -> DataFrame:
+    """Journeys that touch the given channel (default paid_search) at least once."""
     return J.journeys_with_channel(events_journeys(spark, root), channel).select(
         "user_id", "journey_path", "channel_list", "has_conversion", "conversion_value", "journey_length"
     )
 
 
 def touchpoints_query(spark: SparkSession, root: str) -> DataFrame:
+    """One row per touch: journey_id (user and position), position from 1, channel, and the journey's outcome."""
     return J.touchpoints(events_journeys(spark, root))
 
 
 # ---------------------------------------------------------------- attribution models
 
 def first_click_query(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions credited wholly to each journey's first channel, with shares."""
     return rules.first_click(events_journeys(spark, root))
 
 
 def last_click_query(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions credited wholly to each journey's last channel, with shares."""
     return rules.last_click(events_journeys(spark, root))
 
 
 def linear_query(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions split equally over all touches, with shares."""
     return rules.linear(events_journeys(spark, root))
 
 
 def time_decay_query(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions split with weight halving every seven touches back from the last, with shares."""
     return rules.time_decay(events_journeys(spark, root))
 
 
 def position_based_query(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions split 40% first, 40% last and 20% over the middle touches, with shares."""
     return rules.position_based(events_journeys(spark, root))
 
 
 def journey_credit_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per-touch credit of each converting journey under each of the five rule models."""
     return rules.journey_credit(events_journeys(spark, root))
 
 
 def markov_transitions_query(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and probabilities of moves between (start), channels, (conversion) and (null)."""
     return mk.markov_transitions(events_journeys(spark, root))
 
 
 def markov_removal_effects_query(spark: SparkSession, root: str) -> DataFrame:
+    """Relative fall in conversion probability when each channel is removed from the chain."""
     return mk.markov_removal_effects(events_journeys(spark, root))
 
 
 def markov_query(spark: SparkSession, root: str) -> DataFrame:
+    """Markov attribution: removal effects and their shares, over all journeys."""
     return mk.markov(events_journeys(spark, root))
 
 
 def markov_converting_only_query(spark: SparkSession, root: str) -> DataFrame:
+    """Markov attribution computed from converting journeys only."""
     return mk.markov(events_journeys(spark, root), converting_only=True)
 
 
 def coalitions_query(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys, conversions and rate per set of the four most recently touched channels."""
     return sh.coalitions(events_journeys(spark, root))
 
 
 def shapley_query(spark: SparkSession, root: str) -> DataFrame:
+    """Shapley-value credit and shares over the coalitions; shares may be negative."""
     return sh.shapley(events_journeys(spark, root))
 
 
 def shapley_single_channel_query(spark: SparkSession, root: str) -> DataFrame:
+    """Shares from one-channel coalitions with conversions only."""
     return sh.shapley_single_channel(sh.coalitions(events_journeys(spark, root)))
 
 
 def compare_models_query(spark: SparkSession, root: str) -> DataFrame:
+    """The seven statistical models' shares side by side, ordered by Markov share."""
     return compare.compare_models(events_journeys(spark, root))
 
 
 # ---------------------------------------------------------------- saved comparison reports
 
 def normalize_shares_query(spark: SparkSession, root: str) -> DataFrame:
+    """The saved comparison rescaled per model to shares of its own total, one row per (channel, model)."""
     return compare.normalize_shares(read_model_shares(spark, root))
 
 
 def comparison_long_query(spark: SparkSession, root: str) -> DataFrame:
+    """The saved comparison as one row per (channel, model) with share and percent."""
     return compare.comparison_long(read_model_shares(spark, root))
 
 
 def model_disagreement_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel of the saved comparison: least and greatest percent and the spread in points."""
     return compare.model_disagreement(read_model_shares(spark, root))
 
 
 def valuation_delta_query(spark: SparkSession, root: str, threshold: float = VALUATION_THRESHOLD) -> DataFrame:
+    """Markov minus last-click in points per saved channel, labelled under-, over- or similarly valued."""
     return compare.valuation_delta(read_model_shares(spark, root), threshold)
 
 
 def budget_recommendation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Increase, decrease or maintain per saved channel from the Markov versus last-click gap."""
     return compare.budget_recommendation(read_model_shares(spark, root))
 
 
@@ -202,6 +229,7 @@ def channel_profile_query(spark: SparkSession, root: str, name: str = " Paid_Sea
 
 
 def sequence_vs_statistical_query(spark: SparkSession, root: str) -> DataFrame:
+    """Saved sequence-model shares beside saved Markov and last-click shares."""
     seq = read_sequence_shares(spark, root)
     if seq is None:
         seq = spark.createDataFrame([], "channel string, lstm_deep_learning double")
@@ -209,6 +237,7 @@ def sequence_vs_statistical_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """One digest row per channel: seven shares, gap and label, removal effect, sequence share, KPIs."""
     j = events_journeys(spark, root)
     effects = mk.markov_removal_effects(j)
     return compare.channel_report(
@@ -220,6 +249,7 @@ def channel_report_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_deep_dive_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel: highest and lowest model, spread, uncertainty, journey reach and positions."""
     j = events_journeys(spark, root)
     return compare.channel_deep_dive(
         compare.compare_models(j), describe.channel_journey_stats(j), describe.channel_positions(j)
@@ -229,46 +259,57 @@ def channel_deep_dive_query(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- descriptive
 
 def journey_kpis_query(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys, converting and non-converting counts, conversion rate, mean length and revenue."""
     return describe.journey_kpis(events_journeys(spark, root))
 
 
 def channel_frequency_query(spark: SparkSession, root: str) -> DataFrame:
+    """Touches per channel over all journeys and their percent of all touches."""
     return describe.channel_frequency(events_journeys(spark, root))
 
 
 def distinct_channels_query(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct channels of all journeys, each row carrying their number."""
     return describe.distinct_channels(events_journeys(spark, root))
 
 
 def length_histogram_query(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys and converting journeys per journey length."""
     return describe.length_histogram(events_journeys(spark, root))
 
 
 def first_touch_funnel_query(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys, conversions and rate by the channel that opened each journey."""
     return describe.first_touch_funnel(events_journeys(spark, root))
 
 
 def last_touch_funnel_query(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys, conversions and rate by the channel that closed each journey."""
     return describe.last_touch_funnel(events_journeys(spark, root))
 
 
 def channel_journey_stats_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel: journeys touching it, their conversions and rate."""
     return describe.channel_journey_stats(events_journeys(spark, root))
 
 
 def channel_positions_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel: journeys it opens, sits inside or closes."""
     return describe.channel_positions(events_journeys(spark, root))
 
 
 def top_journeys_query(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k longest converting and non-converting journeys."""
     return describe.top_journeys(events_journeys(spark, root), k)
 
 
 def journey_summary_query(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the KPIs, the channel count and a map of touches per channel."""
     return describe.journey_summary(events_journeys(spark, root))
 
 
 def approx_channel_reach_query(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per entry channel, from mergeable sketches."""
     return describe.approx_channel_reach(build_sessions(read_events(spark, root)))
 
 
@@ -283,33 +324,40 @@ def channel_path_frequency_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_length_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate journey-length quantiles at 0.5, 0.9, 0.95 and 0.99."""
     return describe.approx_length_quantiles(events_journeys(spark, root))
 
 
 # ---------------------------------------------------------------- sequence features
 
 def sequence_length_cap_query(spark: SparkSession, root: str) -> DataFrame:
+    """The 95th percentile of journey length and the sequence cap min(floor(p95), 8)."""
     return sequences.sequence_length_cap(events_journeys(spark, root))
 
 
 def encode_channels_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each journey's channels as fixed integer ids."""
     return sequences.encode_channels(events_journeys(spark, root))
 
 
 def sequence_features_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each journey as a right-padded sequence of (channel id / 8, relative position) with its label."""
     return sequences.sequence_features(events_journeys(spark, root))
 
 
 def stratified_split_query(spark: SparkSession, root: str) -> DataFrame:
+    """An 80/20 train/test split per conversion label, fixed by seed and user id."""
     return sequences.stratified_split(events_journeys(spark, root))
 
 
 def training_set_summary_query(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes, conversions and rates of the whole, train and test sets, with the cap."""
     j = events_journeys(spark, root)
     return sequences.training_set_summary(sequences.stratified_split(j), sequences.sequence_length_cap(j))
 
 
 def class_weights_query(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced class weights of the training split."""
     return sequences.class_weights(sequences.stratified_split(events_journeys(spark, root)))
 
 

@@ -71,10 +71,12 @@ def sequence_model_store_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_journeys_query(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion probability of every journey under the stored (or freshly trained) model."""
     return sm.score_journeys(events_journeys(spark, root), fitted_model(spark, root))
 
 
 def evaluate_predictions_query(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out loss, accuracy and ROC AUC of the model on the test split."""
     model = fitted_model(spark, root)
     journeys = events_journeys(spark, root)
     split = stratified_split(journeys, TRAINING["test_fraction"], TRAINING["seed"])
@@ -82,10 +84,12 @@ def evaluate_predictions_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def touch_saliency_query(spark: SparkSession, root: str) -> DataFrame:
+    """Gradient-norm sensitivity of each converting journey's probability to each kept touch."""
     return sm.touch_saliency(events_journeys(spark, root), fitted_model(spark, root))
 
 
 def sequence_attribution_query(spark: SparkSession, root: str) -> DataFrame:
+    """Channel shares of summed touch saliency over converting journeys."""
     return sm.sequence_attribution(sm.touch_saliency(events_journeys(spark, root), fitted_model(spark, root)))
 
 
