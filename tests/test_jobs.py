@@ -52,3 +52,23 @@ def test_dashboard_refresh_lists_every_view(spark, data_root):
     views = {r["view"] for r in out}
     assert views == {"overview", "attribution", "deep_dive", "sequence"}
     assert all(r["rows"] > 0 for r in out)
+
+
+def test_read_results_fallbacks(spark, data_root, scratch):
+    from touchcredit.sources import read_results
+
+    src = os.path.join(data_root, "sf0.001")
+    only_shares = os.path.join(scratch, "only_shares")
+    spark.read.parquet(os.path.join(src, "model_shares.parquet")).write.parquet(
+        os.path.join(only_shares, "model_shares.parquet")
+    )
+    got = read_results(spark, only_shares).collect()
+    assert len(got) == 10 and all(r["lstm_deep_learning"] is None for r in got)
+
+    only_events = os.path.join(scratch, "only_events")
+    spark.read.parquet(os.path.join(src, "site_events.parquet")).write.parquet(
+        os.path.join(only_events, "site_events.parquet")
+    )
+    computed = read_results(spark, only_events, compute_comparison=lambda: queries.compare_models_query(spark, only_events))
+    expected = queries.compare_models_query(spark, src).collect()
+    assert sorted(r["channel"] for r in computed.collect()) == sorted(r["channel"] for r in expected)
