@@ -73,3 +73,20 @@ def test_stream_restart_continues_without_loss_or_double_counting(spark, data_ro
     assert same_rows(_rows(current_sessions(spark, state)), _rows(sessions(subset)))[0]
     assert same_rows(_rows(current_journeys(spark, state)), _rows(journeys(subset)))[0]
     assert same_rows(_rows(last_click_shares(spark, state)), _rows(last_click(journeys(subset))))[0]
+
+
+def test_state_store_session_stream_restarts(spark, data_root, scratch):
+    from touchcredit.streaming import run_session_stream, streamed_sessions
+
+    events = read_events(spark, os.path.join(data_root, "sf0.001"))
+    shards = sorted(r[0] for r in events.select("shard_date").distinct().collect())[:8]
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    for batch in (shards[:4], shards[4:]):
+        for shard in batch:
+            events.filter(F.col("shard_date") == shard).coalesce(1).write.parquet(
+                os.path.join(landing, f"shard={shard}")
+            )
+        # each run resumes from the checkpoint: offsets and aggregation state
+        run_session_stream(spark, event_stream(spark, landing), out, ckpt)
+    subset = events.filter(F.col("shard_date").isin(shards))
+    assert same_rows(_rows(streamed_sessions(spark, out)), _rows(sessions(subset)))[0]

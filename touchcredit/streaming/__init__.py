@@ -7,7 +7,7 @@ from touchcredit.streaming.incremental import (
     daily_channel_sessions,
     last_click_shares,
 )
-from touchcredit.streaming.jobs import run_event_stream, upsert_shards
+from touchcredit.streaming.jobs import run_event_stream, run_session_stream, streamed_sessions, upsert_shards
 
 __all__ = [
     "apply_batch",
@@ -16,5 +16,7 @@ __all__ = [
     "daily_channel_sessions",
     "last_click_shares",
     "run_event_stream",
+    "run_session_stream",
+    "streamed_sessions",
     "upsert_shards",
 ]

@@ -1,13 +1,17 @@
-"""Drivers of incremental maintenance: a Structured Streaming query and a shard-by-shard job."""
+"""Drivers of incremental maintenance: Structured Streaming queries and a shard-by-shard job."""
 
 from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from touchcredit.schemas import EVENTS
+from touchcredit.operators.sessions import aggregate_sessions, session_hits
+from touchcredit.schemas import EVENTS, SESSIONS
+from touchcredit.sources.tables import is_missing_path
 from touchcredit.streaming.incremental import OUTPUTS, applied_batches, apply_batch
 
 log = logging.getLogger(__name__)
@@ -61,6 +65,54 @@ def run_event_stream(
     return writer.start()
 
 
+def run_session_stream(
+    spark: SparkSession,
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+):
+    """Maintains sessions with a streaming aggregation whose state lives in Spark's state store.
+
+    Each micro-batch emits the sessions it changed, with their full merged
+    values (update mode); ``foreachBatch`` writes them as that batch's change
+    set, overwriting it on a retry. The checkpoint holds both the input
+    offsets and the aggregation state, so a restart resumes without loss or
+    double counting. Read the result with :func:`streamed_sessions`.
+    """
+    sessions = aggregate_sessions(session_hits(stream))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/sessions/batch_id={int(batch_id)}")
+
+    writer = (
+        sessions.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(each_batch)
+    )
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.start()
+
+
+def streamed_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current sessions from the change sets written by :func:`run_session_stream`."""
+    schema = T.StructType(SESSIONS.fields + [T.StructField("batch_id", T.LongType())])
+    try:
+        rows = spark.read.schema(schema).parquet(f"{out_dir}/sessions")
+    except AnalysisException as err:
+        if is_missing_path(err):
+            return spark.createDataFrame([], SESSIONS)
+        raise
+    columns = [f.name for f in SESSIONS.fields if f.name not in ("user_id", "ga_session_id")]
+    latest = rows.groupBy("user_id", "ga_session_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("_r"))
+    return latest.select("user_id", "ga_session_id", *[F.col(f"_r.{c}").alias(c) for c in columns]).select(
+        *[f.name for f in SESSIONS.fields]
+    )
+
+
 def upsert_shards(
     spark: SparkSession,
     events: DataFrame,
