@@ -3,9 +3,10 @@
 Training is data-parallel: the training rows are stored once, split into
 shards of bounded size (one Parquet part file per shard). Every epoch each
 shard's task starts from the broadcast weights and optimizer state, runs
-mini-batch Adam over its rows in NumPy, and returns its weights; the driver
-averages them by row count (federated averaging). Only weights and scalar
-metrics travel to the driver, never journeys. Validation scores come from a
+mini-batch Adam over its rows in NumPy, and returns its weights; a tree
+aggregation on the executors sums them weighted by row count, and the driver
+divides once (federated averaging). Only one weight vector and scalar
+metrics reach the driver, never journeys. Validation scores come from a
 ``mapInPandas`` pass and the metrics from Spark aggregations.
 """
 
