@@ -72,3 +72,14 @@ def test_read_results_fallbacks(spark, data_root, scratch):
     computed = read_results(spark, only_events, compute_comparison=lambda: queries.compare_models_query(spark, only_events))
     expected = queries.compare_models_query(spark, src).collect()
     assert sorted(r["channel"] for r in computed.collect()) == sorted(r["channel"] for r in expected)
+
+
+def test_channel_profile_unknown_name_reports_valid_channels(spark, data_root, caplog):
+    import logging
+
+    root = os.path.join(data_root, "sf0.001")
+    with caplog.at_level(logging.WARNING, logger="touchcredit.plans.queries"):
+        out = queries.channel_profile_query(spark, root, name="no such channel")
+    assert out.count() == 0
+    assert "valid channels" in caplog.text and "paid_search" in caplog.text
+    assert queries.channel_profile_query(spark, root).count() == 1
