@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, chain
 
 import pyarrow as pa
@@ -30,7 +30,7 @@ from touchcredit.llm.token_counts import byte_characters
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: How many stretches of text a task remembers before it starts afresh; bounds memory only.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -57,27 +57,32 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
 
 
 class Encoder:
-    """Texts to lists of token ids."""
+    """Texts to lists of token ids, or of what ``keep`` makes of the ids of each stretch of text."""
 
-    def __init__(self, tokenizer: Tokenizer, split: str = SPLIT):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, keep: Callable[[list[int]], object] = list, split: str = SPLIT):
+        self.tokenizer, self.keep = tokenizer, keep
         # The pattern's white space is the Unicode property, which leaves out four control characters.
         unicode_space = split.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
         self.pieces = regex.compile(unicode_space).findall
         # A piece always starts at a space before a visible character, so text can be cut there first.
-        self.stretches = re.compile(r"(?= \S)").split
-        self.known: dict[str, list[int]] = {}
+        self.cut = re.compile(r"(?= \S)").split
+        self.known: dict[str, object] = {}
 
-    def __call__(self, texts: list[str]) -> list[list[int]]:
+    def stretches(self, texts: list[str]) -> list[list]:
+        """For each text, what is kept of its stretches, in order."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        cut = [self.stretches(t) for t in texts]
+        cut = [self.cut(t) for t in texts]
         new = {s: self.pieces(s) for s in set(chain.from_iterable(cut)).difference(self.known)}
         pieces = list(set(chain.from_iterable(new.values())))
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         ids = dict(zip(pieces, (e.ids for e in encoded)))
-        self.known.update((s, [i for p in found for i in ids[p]]) for s, found in new.items())
-        return [list(chain.from_iterable(map(self.known.__getitem__, c))) for c in cut]
+        for stretch, found in new.items():
+            self.known[stretch] = self.keep(list(chain.from_iterable(map(ids.__getitem__, found))))
+        return [list(map(self.known.__getitem__, c)) for c in cut]
+
+    def __call__(self, texts: list[str]) -> list[list[int]]:
+        return [list(chain.from_iterable(found)) for found in self.stretches(texts)]
 
 
 class Decoder:
@@ -145,16 +150,15 @@ def round_trip_digest(docs: DataFrame, ranks_file: str, id_col: str = "doc_id",
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(model)
-        encoder, decoder = Encoder(tokenizer), Decoder(tokenizer)
-        decimal = [str(i) for i in range(max(decoder.tokens) + 1)]
+        decoder = Decoder(tokenizer)
+        encoder = Encoder(tokenizer, lambda ids: (len(ids), " ".join(map(str, ids)), decoder.to_bytes(ids)))
         for batch, texts in _texts(batches):
-            ids = encoder(texts)
-            columns = [
-                batch.column("id"),
-                pa.array(map(len, ids), pa.int64()),
-                pa.array([sha(" ".join(map(decimal.__getitem__, i)).encode()) for i in ids], pa.string()),
-                pa.array([sha(decoder.to_bytes(i)) for i in ids], pa.string()),
-            ]
+            counts, spelled, decoded = [], [], []
+            for found in encoder.stretches(texts):
+                counts.append(sum(n for n, _, _ in found))
+                spelled.append(sha(" ".join([ids for n, ids, _ in found if n]).encode()))
+                decoded.append(sha(b"".join([data for _, _, data in found])))
+            columns = [batch.column("id"), pa.array(counts, pa.int64()), pa.array(spelled), pa.array(decoded)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     kind = docs.schema[id_col].dataType.simpleString()

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchcredit.llm import byte_bpe, mixing, sharding, token_counts
+from touchcredit.llm import byte_bpe, mixing, quality_rules, sharding, token_counts, toxicity
 from touchcredit.llm.common import table
 
 
@@ -34,3 +34,14 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def byte_level_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     return byte_bpe.round_trip_digest(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, from rules learned on the labelled documents that are not held out."""
+    scored = quality_rules.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"), threshold=0.3)
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learned on the labelled documents that are not held out."""
+    return toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"), threshold=0.5)
