@@ -42,6 +42,8 @@ CLASS_OF = bytes(b & 31 if chr(b).isalpha() and b < 128 else 27 + b % 32 if b >=
 BITS = 6
 #: Scored sequences are this many classes long and numbered by a hash of GRAM_BITS bits.
 GRAM, GRAM_BITS = 5, 24
+#: Standard deviations by which a sequence must be commoner in toxic texts; chance alone hardly gives more.
+CHANCE = 5.0
 
 _classes = np.frombuffer(CLASS_OF, np.uint8)
 _alike = np.isin(np.arange(256), [ord(c) for c in LOOKALIKES])
@@ -168,15 +170,11 @@ def _lookup(features: np.ndarray) -> np.ndarray:
 
 
 def fit_weights(doc: np.ndarray, feature: np.ndarray, y: np.ndarray, features: int, steps: int = 500) -> np.ndarray:
-    """Ridge-penalized logistic regression on present features; the intercept comes last.
-
-    Toxic rows are few: they weigh as much as all others together, up to tenfold each.
-    """
+    """Ridge-penalized logistic regression on present features; the intercept comes last."""
     weights, squares = np.zeros(features + 1), np.full(features + 1, 1e-9)
-    each = np.where(y > 0, np.clip((len(y) - y.sum()) / max(1.0, y.sum()), 1, 10), 1) / max(1, len(y))
     for _ in range(steps):
         margin = np.bincount(doc, weights[feature], len(y)) + weights[-1]
-        wrong = each * (1 / (1 + np.exp(-margin)) - y)
+        wrong = (1 / (1 + np.exp(-margin)) - y) / max(1, len(y))
         slope = np.append(np.bincount(feature, wrong[doc], features), wrong.sum())
         slope[:-1] += 1e-5 * weights[:-1]
         squares += slope**2
@@ -237,9 +235,10 @@ def score_toxicity(
     sizes = taught.agg(F.sum(F.col("toxic").cast("int")).alias("t"), F.count("*").alias("n")).first()
     t, c = sizes["t"] or 0, sizes["n"] - (sizes["t"] or 0)
     rate_t, rate_c, rate = F.col("toxic") / max(t, 1), F.col("clean") / max(c, 1), (F.col("toxic") + F.col("clean")) / max(t + c, 1)
-    telling = (rate_t - rate_c) / F.sqrt(rate * (1 - rate) + 1e-6)
+    deviations = (rate_t - rate_c) / F.sqrt((rate * (1 - rate) + 1e-9) * (1 / max(t, 1) + 1 / max(c, 1)))
     counted = taught.mapInArrow(frequencies, "gram long, toxic long, clean long").groupBy("gram")
-    best = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 1").orderBy(telling.desc(), "gram")
+    summed = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 1")
+    best = summed.withColumn("deviations", deviations).where(F.col("deviations") > CHANCE).orderBy(F.desc("deviations"), "gram")
     chosen = best.limit(features).toPandas()["gram"].to_numpy(np.int64)
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
