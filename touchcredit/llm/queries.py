@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchcredit.llm import byte_bpe, mixing, quality_rules, sharding, token_counts, toxicity
+from touchcredit.llm import byte_bpe, minhash_dedup, mixing, quality_rules, sharding, token_counts, toxicity
 from touchcredit.llm.common import table
 
 
@@ -45,3 +45,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score, learned on the labelled documents that are not held out."""
     return toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"), threshold=0.5)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document, and the one that stays."""
+    return minhash_dedup.near_duplicates(table(spark, folder, "documents"), percent=85)
