@@ -6,7 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchcredit.llm import byte_bpe, minhash_dedup, mixing, quality_rules, sharding, token_counts, toxicity
+from touchcredit.llm import (
+    byte_bpe,
+    minhash_dedup,
+    mixing,
+    quality_rules,
+    sharding,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+)
 from touchcredit.llm.common import table
 
 
@@ -50,3 +59,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, and the one that stays."""
     return minhash_dedup.near_duplicates(table(spark, folder, "documents"), percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when 50 bytes that an earlier document has are removed, and a digest of the rest."""
+    return suffix_dedup.repeat_digest(table(spark, folder, "documents"), length=50)
