@@ -167,3 +167,12 @@ def score_quality(
         (F.col("score") >= threshold).cast("int").alias("predicted"),
         *statistics,
     )
+
+
+def good_documents(
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 20_000, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` does not reject, with all their columns."""
+    scored = score_quality(docs, labels, threshold, sample, id_col, text_col)
+    rejected = scored.where("predicted = 0").select(id_col).distinct()
+    return docs.join(rejected, id_col, "left_anti").select(docs.columns)

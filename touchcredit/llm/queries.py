@@ -15,6 +15,8 @@ from touchcredit.llm import (
     suffix_dedup,
     token_counts,
     toxicity,
+    vector_dedup,
+    vector_search,
 )
 from touchcredit.llm.common import table
 
@@ -64,3 +66,14 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when 50 bytes that an earlier document has are removed, and a digest of the rest."""
     return suffix_dedup.repeat_digest(table(spark, folder, "documents"), length=50)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with one label and a cosine of at least 0.93."""
+    return vector_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one, among all."""
+    rows = table(spark, folder, "embeddings")
+    return vector_search.nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), k=10)
