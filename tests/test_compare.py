@@ -57,9 +57,34 @@ def test_length_bins_cover_every_journey(spark):
 
     rows = [(f"u{k}", ["direct"] * (1 + k % 13), k % 2, 0.0) for k in range(100)]
     out = length_bins(journey_rows(spark, rows), bins=4).collect()
-    assert len(out) == 4 and sum(r["journeys"] for r in out) == 100
-    assert out[0]["lower"] == 1.0 and out[-1]["upper"] == pytest.approx(14.0)
-    assert sum(r["converting"] for r in out) == 50
+    assert [(r["bin"], r["lower"], r["upper"]) for r in out] == [(1, 1.0, 4.0), (2, 4.0, 7.0), (3, 7.0, 10.0), (4, 10.0, 13.0)]
+    lengths = [1 + k % 13 for k in range(100)]
+    assert [r["journeys"] for r in out] == [
+        sum(1 for n in lengths if low <= n < high) for low, high in ((1, 4), (4, 7), (7, 10), (10, 14))
+    ]
+
+
+def test_length_bins_may_be_empty_or_single(spark):
+    from tests.helpers import journey_rows
+    from touchcredit.operators.describe import length_bins
+
+    lengths = [2, 2, 3, 12]
+    out = length_bins(journey_rows(spark, [(f"u{k}", ["direct"] * n, 0, 0.0) for k, n in enumerate(lengths)])).collect()
+    assert [r["journeys"] for r in out] == [3, 0, 1]
+    same = length_bins(journey_rows(spark, [("a", ["direct"] * 3, 0, 0.0), ("b", ["email"] * 3, 1, 1.0)])).collect()
+    assert [tuple(r) for r in same] == [(1, 3.0, 3.0, 2)]
+
+
+def test_profiles_of_all_channels_hold_the_single_ones(spark, data_root):
+    import os
+
+    from touchcredit.operators.compare import channel_profile, channel_profiles
+    from touchcredit.sources import read_model_shares
+
+    saved = read_model_shares(spark, os.path.join(data_root, "sf0.001"))
+    every = {r["channel"]: r for r in channel_profiles(saved).collect()}
+    assert len(every) == saved.count()
+    assert channel_profile(saved, "direct").first() == every["direct"]
 
 
 def test_read_event_source_formats(spark, data_root, tmp_path):

@@ -128,3 +128,26 @@ def test_approx_channel_reach_exact_for_small_counts(spark):
     sessions = spark.createDataFrame(rows, "user_id string, channel_medium string")
     got = {r["channel"]: r["users_estimate"] for r in approx_channel_reach(sessions).collect()}
     assert got == {"organic_search": 166.0, "paid_search": 84.0}
+
+
+def test_markov_solves_graphs_of_thousands_of_states():
+    import numpy as np
+    import pandas as pd
+
+    names = [f"c{k}" for k in range(2_500)]
+    edges = pd.DataFrame(
+        [("(start)", c, 1 / len(names)) for c in names] + [(c, "(conversion)", 0.5) for c in names] + [(c, "(null)", 0.5) for c in names],
+        columns=["from_state", "to_state", "probability"],
+    )
+    out = mk.solve_removal_effects(edges)
+    assert len(out) == len(names) and np.allclose(out["removal_effect"], 1 / len(names))
+
+
+def test_transition_matrix_rows_sum_to_one(spark):
+    from tests.helpers import journey_rows
+
+    rows = [("a", ["direct", "email"], 1, 1.0), ("b", ["direct", "direct", "social"], 0, 0.0)]
+    matrix = {r["from_state"]: r.asDict() for r in mk.markov_transition_matrix(mk.markov_transitions(journey_rows(spark, rows))).collect()}
+    assert set(matrix) == {"(start)", "direct", "email", "social"}
+    assert matrix["direct"]["email"] == matrix["direct"]["social"] == 0.5 and matrix["direct"]["direct"] == 0.0
+    assert matrix["email"]["conversion"] == matrix["social"]["drop_off"] == 1.0

@@ -40,7 +40,7 @@ def fitted(spark, tmp_path_factory):
     return journeys, model
 
 
-def test_learns_order_signal(fitted):
+def test_learns_planted_signal(fitted):
     journeys, model = fitted
     split = stratified_split(journeys)
     metrics = sm.evaluate_predictions(split, sm.score_journeys(journeys, model)).first()
@@ -63,3 +63,19 @@ def test_store_round_trip_and_saliency(spark, fitted, tmp_path):
     assert sum(r["lstm_deep_learning"] for r in shares) == pytest.approx(1.0)
     with pytest.raises(FileNotFoundError):
         sm.load_model(spark, str(tmp_path / "missing"))
+
+
+def test_shards_stay_near_their_size_and_ignore_the_cores(spark):
+    rows = spark.range(40_000).selectExpr("concat('u', id) AS user_id")
+    counts = {n: {r["shard"]: r["count"] for r in sm.with_shards(rows.repartition(n), 40_000, 2_000).groupBy("shard").count().collect()} for n in (2, 4)}
+    assert counts[2] == counts[4] and len(counts[2]) == 20
+    assert max(counts[2].values()) < 2_300
+
+
+def test_changed_journeys_do_not_get_the_old_model(spark):
+    from touchcredit.plans.sequence_jobs import model_path
+
+    rows = [("a", ["direct", "email"], 1, 1.0), ("b", ["email", "direct"], 0, 0.0)]
+    first = model_path(journey_rows(spark, rows))
+    assert first == model_path(journey_rows(spark, rows[::-1]))
+    assert first != model_path(journey_rows(spark, [rows[0], ("b", ["email", "direct"], 1, 1.0)]))

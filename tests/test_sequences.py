@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.helpers import fixture_journeys, journey_rows
 from touchcredit.operators import sequences as S
@@ -40,8 +41,8 @@ def test_class_weights(spark):
     split = spark.createDataFrame([(f"u{k}", 1 if k < 2 else 0, "train") for k in range(10)], "user_id string, label int, split string")
     w = {r["label"]: r["weight"] for r in S.class_weights(split).collect()}
     assert w == {0: pytest.approx(0.625), 1: pytest.approx(2.5)}
-    with pytest.raises(ValueError):
-        S.class_weights(split.filter("label = 0"))
+    with pytest.raises(PySparkException, match="both labels"):
+        S.class_weights(split.filter("label = 0")).collect()
 
 
 def test_metrics(spark):

@@ -205,11 +205,9 @@ def channel_match(name: str) -> Column:
     return F.lower(strip_outer_space(F.col("channel"))) == F.lower(strip_outer_space(F.lit(name)))
 
 
-def channel_profile(comparison: DataFrame, name: str, threshold: float = UNCERTAINTY_THRESHOLD) -> DataFrame:
-    """For one channel: highest and lowest model, their spread and an uncertainty label."""
-    models = model_columns(comparison)
-    matched = comparison.filter(channel_match(name))
-    return _extremes(matched, models).select(
+def channel_profiles(comparison: DataFrame, threshold: float = UNCERTAINTY_THRESHOLD) -> DataFrame:
+    """For every channel: highest and lowest model, their spread and an uncertainty label."""
+    return _extremes(comparison, model_columns(comparison)).select(
         "channel",
         "highest_model",
         "highest_percent",
@@ -220,6 +218,11 @@ def channel_profile(comparison: DataFrame, name: str, threshold: float = UNCERTA
     )
 
 
+def channel_profile(comparison: DataFrame, name: str, threshold: float = UNCERTAINTY_THRESHOLD) -> DataFrame:
+    """The profile of one channel."""
+    return channel_profiles(comparison.filter(channel_match(name)), threshold)
+
+
 def sequence_vs_statistical(comparison: DataFrame, sequence_shares: DataFrame) -> DataFrame:
     """Markov and last-click shares beside sequence-model shares; 0.0 where absent."""
     _require(comparison, "markov", "last_click")
@@ -249,8 +252,7 @@ def channel_report(
 ) -> DataFrame:
     """One digest row per compared channel: shares, gap, removal effect, sequence share, KPIs.
 
-    ``kpis`` is the single-row journey_kpis table; joining it on a constant
-    key repeats it on every row without a cartesian product.
+    ``kpis`` is the single-row journey_kpis table, repeated on every row.
     """
     models = [m for m in STATISTICAL_MODELS if m in comparison.columns]
     base = comparison.select("channel", *models).withColumn("delta_points", _delta_points())

@@ -7,7 +7,7 @@ aggregation runs map-side and the shuffles carry one row per key and task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.channels import map_channel
@@ -61,24 +61,33 @@ def length_histogram(journeys: DataFrame) -> DataFrame:
 
 
 def length_bins(journeys: DataFrame, bins: int = 20) -> DataFrame:
-    """Journey lengths in at most ``bins`` equal-width bins over [shortest, longest].
+    """Journey lengths in equal-width bins from the shortest to the longest, empty ones too.
 
-    Built from the per-length histogram (one row per distinct length), so the
-    binning never touches the journeys again. Bin k covers [lower, upper);
-    the last bin also holds the longest length.
+    There are as many bins as distinct lengths, at most ``bins``. A length on an inner
+    edge belongs to the higher bin, the longest length to the last. Built from the
+    per-length histogram, so the binning never touches the journeys again.
     """
-    per_length = length_histogram(journeys).withColumn("_k", F.lit(1))
-    span = per_length.groupBy("_k").agg(F.min("journey_length").alias("_lo"), F.max("journey_length").alias("_hi"))
-    width = F.greatest((F.col("_hi") - F.col("_lo") + 1) / F.lit(float(bins)), F.lit(1.0))
-    # span is a single row: a constant key repeats it beside every length
-    with_span = per_length.join(F.broadcast(span), "_k").withColumn("_width", width)
-    bin_index = F.least(F.floor((F.col("journey_length") - F.col("_lo")) / F.col("_width")), F.lit(bins - 1))
-    binned = with_span.withColumn("bin", bin_index.cast("int"))
-    return binned.groupBy("bin").agg(
-        (F.first("_lo") + F.col("bin") * F.first("_width")).alias("lower"),
-        (F.first("_lo") + (F.col("bin") + 1) * F.first("_width")).alias("upper"),
-        F.sum("journeys").alias("journeys"),
-        F.sum("converting").alias("converting"),
+    everything = Window.partitionBy()
+    per_length = length_histogram(journeys).select(
+        F.col("journey_length").cast("long").alias("length"),
+        "journeys",
+        F.min("journey_length").over(everything).cast("long").alias("low"),
+        F.max("journey_length").over(everything).cast("long").alias("high"),
+        F.least(F.count(F.lit(1)).over(everything), F.lit(bins)).alias("n"),
+    )
+    place = F.expr("least((length - low) * n div greatest(high - low, 1), n - 1)")
+    counts = per_length.groupBy("low", "high", "n").agg(F.collect_list(F.struct(place.alias("bin"), "journeys")).alias("counts"))
+    rows = counts.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("at"))
+
+    def edge(k: Column) -> Column:
+        return (F.col("low") + (F.col("high") - F.col("low")) * k / F.col("n")).cast("double")
+
+    within = F.filter("counts", lambda c: c["bin"] == F.col("at"))
+    return rows.select(
+        (F.col("at") + 1).cast("int").alias("bin"),
+        edge(F.col("at")).alias("lower"),
+        edge(F.col("at") + 1).alias("upper"),
+        F.aggregate(within, F.lit(0).cast("long"), lambda total, c: total + c["journeys"]).alias("journeys"),
     ).orderBy("bin")
 
 

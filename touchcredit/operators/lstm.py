@@ -229,11 +229,3 @@ def unflatten(vector: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.n
         out[k] = np.asarray(vector[pos : pos + size], dtype=float).reshape(like[k].shape)
         pos += size
     return out
-
-
-def shapes(h1: int = HIDDEN_1, h2: int = HIDDEN_2, n_features: int = 2) -> dict[str, tuple[int, ...]]:
-    return {
-        "W1": (n_features, 4 * h1), "U1": (h1, 4 * h1), "b1": (4 * h1,),
-        "W2": (h1, 4 * h2), "U2": (h2, 4 * h2), "b2": (4 * h2,),
-        "Wd": (h2, 1), "bd": (1,),
-    }

@@ -3,9 +3,9 @@
 Every journey becomes the walk ``(start), channels..., (conversion) | (null)``.
 Counting adjacent pairs is an ordinary aggregation over all journeys; what
 remains is a transition graph whose size depends on the number of channels,
-not on the number of journeys. The absorbing-chain solves (one for the full
-graph and one per removed channel) run in NumPy on an executor over that
-small graph, after a check that bounds its size.
+not on the number of journeys. One matrix inverse over that small graph, in
+NumPy on an executor, gives the conversion probability with every channel in
+place and without each of them.
 """
 
 from __future__ import annotations
@@ -15,10 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.constants import CONVERSION_STATE, NULL_STATE, START_STATE
-
-# Largest number of states the dense solve accepts (channels plus the sentinels).
-MAX_STATES = 2_000
+from touchcredit.constants import CONVERSION_STATE, KNOWN_CHANNELS, NULL_STATE, START_STATE
 
 
 def walks(journeys: DataFrame) -> DataFrame:
@@ -44,43 +41,28 @@ def markov_transitions(journeys: DataFrame) -> DataFrame:
     return counts.withColumn("probability", F.col("transitions") / out_total)
 
 
-def _conversion_probability(states: list[str], index: dict[str, int], probs: np.ndarray, removed: str | None) -> float:
-    """P(reach (conversion) from (start)) with transitions into ``removed`` sent to (null)."""
-    transient = [s for s in states if s not in (CONVERSION_STATE, NULL_STATE) and s != removed]
-    t_index = {s: k for k, s in enumerate(transient)}
-    rows = [index[s] for s in transient]
-    q = probs[np.ix_(rows, [index[s] for s in transient])]
-    r = probs[rows, index[CONVERSION_STATE]] if CONVERSION_STATE in index else np.zeros(len(rows))
-    a = np.eye(len(transient)) - q
-    try:
-        x = np.linalg.solve(a, r)
-    except np.linalg.LinAlgError:
-        x = np.linalg.lstsq(a, r, rcond=None)[0]
-    return float(x[t_index[START_STATE]])
-
-
 def solve_removal_effects(edges: pd.DataFrame) -> pd.DataFrame:
-    """Removal effect of every channel from one transition table (pandas, in a task)."""
+    """Removal effect of every channel from one transition table (pandas, in a task).
+
+    With N the expected visits to each state from each other one and x the chance to
+    convert from there, the walks that pass channel c convert with N[start, c] / N[c, c]
+    * x[c]; sending them to drop-off takes just that from the chance at the start.
+    """
     if edges.empty:
         return pd.DataFrame({"channel": pd.Series([], dtype=object), "removal_effect": pd.Series([], dtype=float)})
-    states = sorted(set(edges["from_state"]) | set(edges["to_state"]) | {START_STATE})
-    if len(states) > MAX_STATES:
-        raise ValueError(f"transition graph has {len(states)} states; the dense solve accepts {MAX_STATES}")
+    ends = [CONVERSION_STATE, NULL_STATE]
+    states = [START_STATE, *sorted((set(edges["from_state"]) | set(edges["to_state"])) - {START_STATE, *ends}), *ends]
     index = {s: k for k, s in enumerate(states)}
     probs = np.zeros((len(states), len(states)))
-    probs[edges["from_state"].map(index).to_numpy(), edges["to_state"].map(index).to_numpy()] = edges[
-        "probability"
-    ].to_numpy()
-    channels = [s for s in states if s not in (START_STATE, CONVERSION_STATE, NULL_STATE)]
-    base = _conversion_probability(states, index, probs, None)
-    effects = []
-    for c in channels:
-        if base <= 0:
-            effects.append(0.0)
-            continue
-        p_c = _conversion_probability(states, index, probs, c)
-        effects.append(min(1.0, max(0.0, 1.0 - p_c / base)))
-    return pd.DataFrame({"channel": channels, "removal_effect": effects})
+    probs[edges["from_state"].map(index).to_numpy(), edges["to_state"].map(index).to_numpy()] = edges["probability"].to_numpy()
+    moving = len(states) - len(ends)
+    visits = np.linalg.inv(np.eye(moving) - probs[:moving, :moving])
+    converts = visits @ probs[:moving, index[CONVERSION_STATE]]
+    if converts[0] > 0:
+        effects = np.clip(visits[0] * converts / np.diag(visits) / converts[0], 0.0, 1.0)
+    else:
+        effects = np.zeros(moving)
+    return pd.DataFrame({"channel": states[1:moving], "removal_effect": effects[1:]})
 
 
 def markov_removal_effects(journeys: DataFrame, converting_only: bool = False) -> DataFrame:
@@ -88,8 +70,8 @@ def markov_removal_effects(journeys: DataFrame, converting_only: bool = False) -
     if converting_only:
         journeys = journeys.filter(F.col("has_conversion") == 1)
     edges = markov_transitions(journeys).select("from_state", "to_state", "probability")
-    # The graph is bounded by the channel count (checked in the solve), so it is
-    # gathered into one group; the journeys themselves never leave their tasks.
+    # The graph grows with the channels only, so it is gathered into one group; the
+    # journeys themselves never leave their tasks.
     return edges.groupBy(F.lit(0).alias("_graph")).applyInPandas(
         lambda key, pdf: solve_removal_effects(pdf), schema="channel string, removal_effect double"
     )
@@ -103,6 +85,16 @@ def markov_shares(effects: DataFrame) -> DataFrame:
     )
 
 
+def markov_transition_matrix(transitions: DataFrame) -> DataFrame:
+    """Transition probabilities with one row per source state and one column per known target."""
+    targets = {c: c for c in KNOWN_CHANNELS} | {CONVERSION_STATE: "conversion", NULL_STATE: "drop_off"}
+    into = [
+        F.coalesce(F.sum(F.when(F.col("to_state") == state, F.col("probability"))), F.lit(0.0)).alias(name)
+        for state, name in targets.items()
+    ]
+    return transitions.groupBy("from_state").agg(*into)
+
+
 def markov(journeys: DataFrame, converting_only: bool = False) -> DataFrame:
     """Markov-chain attribution: (channel, removal_effect, share)."""
     return markov_shares(markov_removal_effects(journeys, converting_only))

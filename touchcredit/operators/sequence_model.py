@@ -1,9 +1,10 @@
 """Training, storing, scoring and explaining the sequence model on Spark.
 
-Training is data-parallel: the training rows are stored once, split into
-shards of bounded size (one Parquet part file per shard). Every epoch each
-shard's task starts from the broadcast weights and optimizer state, runs
-mini-batch Adam over its rows in NumPy, and returns its weights; a tree
+Training is data-parallel: the training rows are stored once, each with the
+number of its shard, which follows from a hash of the user. The number of
+shards depends on the rows alone, so a larger cluster trains the same model.
+Every epoch each shard starts from the broadcast weights and optimizer state,
+runs mini-batch Adam over its rows in NumPy, and returns its weights; a tree
 aggregation on the executors sums them weighted by row count, and the driver
 divides once (federated averaging). Only one weight vector and scalar
 metrics reach the driver, never journeys. Validation scores come from a
@@ -35,9 +36,8 @@ from touchcredit.operators.sequences import (
     stratified_split,
 )
 
-# Bounds on the rows one training shard holds.
-MIN_ROWS_PER_SHARD = 2_000
-MAX_ROWS_PER_SHARD = 50_000
+# Rows that one training shard holds on average; a hash deals them out, so shards differ by a few percent.
+ROWS_PER_SHARD = 5_000
 
 
 @dataclass
@@ -55,18 +55,15 @@ class SequenceModel:
 def training_rows(journeys: DataFrame, max_len: int, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """(user_id, features, label, split) for every journey, features carried through the split."""
     with_features = journeys.select(
-        "user_id", "has_conversion", pad_right(kept_steps(max_len), max_len).alias("features")
+        "user_id", "has_conversion", F.flatten(pad_right(kept_steps(max_len), max_len)).alias("features")
     )
     split = stratified_split(with_features, test_fraction, seed, carry=("features",))
     return split.select("user_id", "features", F.col("label").cast("float").alias("label"), "split")
 
 
 def _to_array(features: pd.Series, max_len: int) -> np.ndarray:
-    out = np.full((len(features), max_len, 2), -1.0)
-    for k, seq in enumerate(features):
-        steps = np.asarray([np.asarray(s, dtype=float) for s in seq])
-        out[k, : len(steps)] = steps[:max_len]
-    return out
+    """Flat padded features as (journeys, steps, 2)."""
+    return np.stack(features.to_numpy()).astype(float).reshape(len(features), max_len, 2)
 
 
 def _vector_bytes(arr: np.ndarray) -> bytes:
@@ -79,19 +76,14 @@ def _bytes_vector(buf: bytes) -> np.ndarray:
 
 # ---------------------------------------------------------------- training
 
-def _shard_count(n_rows: int, parallelism: int) -> int:
-    wanted = math.ceil(n_rows / MIN_ROWS_PER_SHARD)
-    return max(1, math.ceil(n_rows / MAX_ROWS_PER_SHARD), min(parallelism, wanted))
+def with_shards(rows: DataFrame, n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """Adds the shard each row trains in, from a hash of its user."""
+    return rows.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(max(1, math.ceil(n_rows / rows_per_shard)))).cast("int"))
 
 
 def _epoch_fn(bc, max_len: int, lr: float, seed: int, epoch: int, batch_size: int):
-    def run(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("user_id", ignore_index=True)
         shared = bc.value
         like = lstm.unflatten(np.zeros(shared["size"]), {k: np.zeros(s) for k, s in shared["shapes"].items()})
         params = lstm.unflatten(_bytes_vector(shared["params"]), like)
@@ -107,7 +99,7 @@ def _epoch_fn(bc, max_len: int, lr: float, seed: int, epoch: int, batch_size: in
         params, state, loss = lstm.local_epoch(
             params, state, x, y, w, lr, seed=[seed, epoch, shard], batch_size=batch_size
         )
-        yield pd.DataFrame(
+        return pd.DataFrame(
             {
                 "rows": [len(y)],
                 "loss": [loss],
@@ -215,13 +207,12 @@ def fit_sequence_model(
     weight = F.when(F.col("label") == 1, F.lit(weights[1])).otherwise(F.lit(weights[0]))
     train = rows.filter(F.col("split") == "train").select("user_id", "features", "label", weight.alias("weight"))
     n_train = train.count()
-    shards = _shard_count(n_train, spark.sparkContext.defaultParallelism)
     train_path, test_path = f"{work_dir}/train", f"{work_dir}/test"
-    train.repartition(shards, "user_id").write.mode("overwrite").parquet(train_path)
+    with_shards(train, n_train).write.mode("overwrite").parquet(train_path)
     rows.filter(F.col("split") == "test").select("user_id", "features", "label").write.mode("overwrite").parquet(
         test_path
     )
-    train_table = spark.read.parquet(train_path).withColumn("shard", F.spark_partition_id())
+    train_table = spark.read.parquet(train_path)
     test_table = spark.read.parquet(test_path)
 
     params = lstm.init_params(seed=seed)
@@ -232,7 +223,7 @@ def fit_sequence_model(
     history = []
     for epoch in range(epochs):
         bc = _broadcast_model(spark, params, state)
-        parts = train_table.mapInPandas(
+        parts = train_table.groupBy("shard").applyInPandas(
             _epoch_fn(bc, max_len, lr, seed, epoch, batch_size),
             schema="rows long, loss double, t long, params binary, m binary, v binary",
         )
@@ -310,7 +301,8 @@ def stored_weights(spark: SparkSession, path: str) -> DataFrame:
 
 def score_journeys(journeys: DataFrame, model: SequenceModel) -> DataFrame:
     """Conversion probability of every journey, with its stored max_len."""
-    return score_features(sequence_features(journeys, model.max_len), model.params, model.max_len)
+    features = sequence_features(journeys, model.max_len).withColumn("features", F.flatten("features"))
+    return score_features(features, model.params, model.max_len)
 
 
 def evaluate_predictions(split: DataFrame, scores: DataFrame) -> DataFrame:
@@ -330,16 +322,7 @@ def _saliency_fn(bc, max_len: int):
             if pdf.empty:
                 continue
             _, sal = lstm.input_saliency(params, _to_array(pdf["features"], max_len))
-            users, steps, channels, values = [], [], [], []
-            for k, (user, chans) in enumerate(zip(pdf["user_id"], pdf["channel_list"])):
-                n = len(chans)
-                offset = max(0, n - max_len)
-                for j in range(min(n, max_len)):
-                    users.append(user)
-                    steps.append(j)
-                    channels.append(chans[offset + j])
-                    values.append(float(sal[k, j]))
-            yield pd.DataFrame({"user_id": users, "step": steps, "channel": channels, "saliency": values})
+            yield pd.DataFrame({"user_id": pdf["user_id"], "channels": pdf["channels"], "saliency": list(sal)})
 
     return run
 
@@ -348,12 +331,16 @@ def touch_saliency(journeys: DataFrame, model: SequenceModel) -> DataFrame:
     """(user_id, step, channel, saliency) for every kept step of every converting journey."""
     converting = journeys.filter(F.col("has_conversion") == 1)
     feats = converting.select(
-        "user_id", pad_right(kept_steps(model.max_len), model.max_len).alias("features"), "channel_list"
+        "user_id",
+        F.flatten(pad_right(kept_steps(model.max_len), model.max_len)).alias("features"),
+        F.slice("channel_list", F.greatest(F.size("channel_list") - model.max_len, F.lit(0)) + 1, model.max_len).alias("channels"),
     )
     bc = _broadcast_model(journeys.sparkSession, model.params)
-    return feats.mapInPandas(
-        _saliency_fn(bc, model.max_len), schema="user_id string, step int, channel string, saliency double"
+    per_journey = feats.mapInPandas(
+        _saliency_fn(bc, model.max_len), schema="user_id string, channels array<string>, saliency array<double>"
     )
+    touches = per_journey.select("user_id", "saliency", F.posexplode("channels").alias("step", "channel"))
+    return touches.select("user_id", "step", "channel", F.get("saliency", F.col("step")).alias("saliency"))
 
 
 def sequence_attribution(saliency: DataFrame) -> DataFrame:

@@ -177,10 +177,8 @@ def class_weights(split: DataFrame) -> DataFrame:
     """Balanced weights N / (2 x N_label) on the train split; fails when a label is absent."""
     train = split.filter(F.col("split") == "train")
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
-    present = {r["label"]: r["count"] for r in counts.collect()}
-    if present.get(0, 0) == 0 or present.get(1, 0) == 0:
-        raise ValueError(f"class weights need both labels in the training split; found counts {present}")
-    total = F.sum("count").over(Window.partitionBy())
-    return counts.select(
-        F.col("label").cast("int"), "count", (total / (F.lit(2.0) * F.col("count"))).alias("weight")
-    ).orderBy("label")
+    everything = Window.partitionBy()
+    weight = F.sum("count").over(everything) / (F.lit(2.0) * F.col("count"))
+    both = F.count_if(F.col("label").isin(0, 1)).over(everything) == 2
+    missing = F.raise_error(F.lit("class weights need both labels in the training split")).cast("double")
+    return counts.select(F.col("label").cast("int"), "count", F.when(both, weight).otherwise(missing).alias("weight")).orderBy("label")

@@ -109,11 +109,6 @@ def write_results_job(spark: SparkSession, root: str) -> DataFrame:
     return compare.order_comparison(read_comparison(spark, f"{folder}/comparison"))
 
 
-def read_back_journeys(spark: SparkSession, folder: str) -> DataFrame:
-    """The text export written by :func:`store_journeys`, parsed again."""
-    return read_journey_export(spark, f"{folder}/journeys_csv")
-
-
 def load_or_extract_journeys(spark: SparkSession, export_path: str, root: str) -> DataFrame:
     """Saved journeys from a text export, or journeys extracted afresh from the events
     under ``root`` (and stored with their export) when no export exists there."""
@@ -141,6 +136,7 @@ def dashboard_refresh_job(spark: SparkSession, root: str) -> DataFrame:
         ("overview", "journey_kpis"): describe.journey_kpis(journeys),
         ("overview", "channel_frequency"): describe.channel_frequency(journeys),
         ("overview", "length_histogram"): describe.length_histogram(journeys),
+        ("overview", "length_bins"): describe.length_bins(journeys),
         ("overview", "first_touch_funnel"): describe.first_touch_funnel(journeys),
         ("overview", "last_touch_funnel"): describe.last_touch_funnel(journeys),
         ("overview", "top_journeys"): describe.top_journeys(journeys, 10),
@@ -148,6 +144,7 @@ def dashboard_refresh_job(spark: SparkSession, root: str) -> DataFrame:
         ("attribution", "model_disagreement"): compare.model_disagreement(saved),
         ("attribution", "valuation_delta"): compare.valuation_delta(saved, VALUATION_THRESHOLD),
         ("attribution", "budget_recommendation"): compare.budget_recommendation(saved),
+        ("deep_dive", "channel_profiles"): compare.channel_profiles(saved),
         ("deep_dive", "channel_journey_stats"): describe.channel_journey_stats(journeys),
         ("deep_dive", "channel_positions"): describe.channel_positions(journeys),
     }

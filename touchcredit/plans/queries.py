@@ -19,7 +19,9 @@ from touchcredit.functions.events import session_id, traffic_medium, traffic_sou
 from touchcredit.operators import compare, describe, journeys as J, markov as mk, rules, sequences, shapley as sh
 from touchcredit.operators.sessions import identified_events, sessions as build_sessions
 from touchcredit.sources import read_events, read_journey_snapshots, read_model_shares, read_sequence_shares
-from touchcredit.sources.snapshots import validate_snapshots
+from touchcredit.schemas import JOURNEYS
+from touchcredit.sources.snapshots import validate_snapshots, write_journey_table
+from touchcredit.workspace import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +80,14 @@ def events_journeys(spark: SparkSession, root: str, min_touchpoints: int = MIN_T
     return J.journeys(read_events(spark, root), min_touchpoints)
 
 
+def stored_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys written to the shared folder and read back, for queries that use them more than
+    once: the raw events are read a single time, whatever columns the later steps need."""
+    path = f"{run_dir(spark, 'journeys')}/journeys"
+    write_journey_table(events_journeys(spark, root), path)
+    return spark.read.schema(JOURNEYS).parquet(path)
+
+
 def sessions_query(spark: SparkSession, root: str) -> DataFrame:
     """One row per (user, session id): entry medium and source of the earliest hit,
     first date and start, purchase flag and the larger purchase value."""
@@ -156,6 +166,11 @@ def markov_transitions_query(spark: SparkSession, root: str) -> DataFrame:
     return mk.markov_transitions(events_journeys(spark, root))
 
 
+def markov_transition_matrix_query(spark: SparkSession, root: str) -> DataFrame:
+    """Transition probabilities, one row per source state and one column per target."""
+    return mk.markov_transition_matrix(mk.markov_transitions(events_journeys(spark, root)))
+
+
 def markov_removal_effects_query(spark: SparkSession, root: str) -> DataFrame:
     """Relative fall in conversion probability when each channel is removed from the chain."""
     return mk.markov_removal_effects(events_journeys(spark, root))
@@ -238,8 +253,10 @@ def sequence_vs_statistical_query(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_report_query(spark: SparkSession, root: str) -> DataFrame:
     """One digest row per channel: seven shares, gap and label, removal effect, sequence share, KPIs."""
-    j = events_journeys(spark, root)
-    effects = mk.markov_removal_effects(j)
+    j = stored_journeys(spark, root)
+    path = f"{run_dir(spark, 'removal_effects')}/effects"
+    mk.markov_removal_effects(j).write.parquet(path)
+    effects = spark.read.schema("channel string, removal_effect double").parquet(path)
     return compare.channel_report(
         compare.compare_models(j, effects),
         effects,
@@ -250,7 +267,7 @@ def channel_report_query(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_deep_dive_query(spark: SparkSession, root: str) -> DataFrame:
     """Per channel: highest and lowest model, spread, uncertainty, journey reach and positions."""
-    j = events_journeys(spark, root)
+    j = stored_journeys(spark, root)
     return compare.channel_deep_dive(
         compare.compare_models(j), describe.channel_journey_stats(j), describe.channel_positions(j)
     )
@@ -278,6 +295,11 @@ def length_histogram_query(spark: SparkSession, root: str) -> DataFrame:
     return describe.length_histogram(events_journeys(spark, root))
 
 
+def length_bins_query(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys per equal-width bin of journey length, as a histogram draws them."""
+    return describe.length_bins(events_journeys(spark, root))
+
+
 def first_touch_funnel_query(spark: SparkSession, root: str) -> DataFrame:
     """Journeys, conversions and rate by the channel that opened each journey."""
     return describe.first_touch_funnel(events_journeys(spark, root))
@@ -305,7 +327,7 @@ def top_journeys_query(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 
 def journey_summary_query(spark: SparkSession, root: str) -> DataFrame:
     """One row: the KPIs, the channel count and a map of touches per channel."""
-    return describe.journey_summary(events_journeys(spark, root))
+    return describe.journey_summary(stored_journeys(spark, root))
 
 
 def approx_channel_reach_query(spark: SparkSession, root: str) -> DataFrame:
@@ -342,23 +364,23 @@ def encode_channels_query(spark: SparkSession, root: str) -> DataFrame:
 
 def sequence_features_query(spark: SparkSession, root: str) -> DataFrame:
     """Each journey as a right-padded sequence of (channel id / 8, relative position) with its label."""
-    return sequences.sequence_features(events_journeys(spark, root))
+    return sequences.sequence_features(stored_journeys(spark, root))
 
 
 def stratified_split_query(spark: SparkSession, root: str) -> DataFrame:
     """An 80/20 train/test split per conversion label, fixed by seed and user id."""
-    return sequences.stratified_split(events_journeys(spark, root))
+    return sequences.stratified_split(stored_journeys(spark, root))
 
 
 def training_set_summary_query(spark: SparkSession, root: str) -> DataFrame:
     """Sizes, conversions and rates of the whole, train and test sets, with the cap."""
-    j = events_journeys(spark, root)
+    j = stored_journeys(spark, root)
     return sequences.training_set_summary(sequences.stratified_split(j), sequences.sequence_length_cap(j))
 
 
 def class_weights_query(spark: SparkSession, root: str) -> DataFrame:
     """Balanced class weights of the training split."""
-    return sequences.class_weights(sequences.stratified_split(events_journeys(spark, root)))
+    return sequences.class_weights(sequences.stratified_split(stored_journeys(spark, root)))
 
 
 # ---------------------------------------------------------------- saved journeys

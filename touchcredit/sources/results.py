@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from touchcredit.constants import STATISTICAL_MODELS
 from touchcredit.operators.compare import with_sequence_shares
-from touchcredit.sources.tables import read_optional_table, read_table
+from touchcredit.sources.tables import TEXT_FILE, read_optional_table, read_table
 
 
 def read_model_shares(spark: SparkSession, root: str, table: str = "model_shares") -> DataFrame:
@@ -57,9 +57,9 @@ def comparison_schema(models: list[str] | tuple[str, ...] = STATISTICAL_MODELS)
 
 def write_comparison(comparison: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes a comparison as one header-row CSV file without an index column."""
-    comparison.coalesce(1).write.mode(mode).option("header", True).csv(path)
+    comparison.coalesce(1).write.mode(mode).options(**TEXT_FILE).csv(path)
 
 
 def read_comparison(spark: SparkSession, path: str, models: list[str] | tuple[str, ...] = STATISTICAL_MODELS) -> DataFrame:
     """Reads a written comparison back with its declared double columns."""
-    return spark.read.option("header", True).schema(comparison_schema(models)).csv(path)
+    return spark.read.options(**TEXT_FILE).schema(comparison_schema(models)).csv(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.constants import LIST_SEPARATOR
 from touchcredit.schemas import JOURNEY_COLUMNS, JOURNEY_EXPORT
-from touchcredit.sources.tables import read_table
+from touchcredit.sources.tables import TEXT_FILE, read_table
 
 _PIPE = "\\|"
 
@@ -55,12 +55,12 @@ def export_frame(journeys: DataFrame) -> DataFrame:
 
 def write_journey_export(journeys: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes journeys as header-row CSV with a pipe-joined channel list."""
-    export_frame(journeys).write.mode(mode).option("header", True).csv(path)
+    export_frame(journeys).write.mode(mode).options(**TEXT_FILE).csv(path)
 
 
 def read_journey_export(spark: SparkSession, path: str) -> DataFrame:
     """Reads a CSV journey export back, splitting channel_list on '|'."""
-    raw = spark.read.option("header", True).schema(JOURNEY_EXPORT).csv(path)
+    raw = spark.read.options(**TEXT_FILE).schema(JOURNEY_EXPORT).csv(path)
     return raw.withColumn("channel_list", F.split("channel_list", _PIPE, -1))
 
 

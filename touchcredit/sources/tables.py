@@ -39,3 +39,14 @@ def read_optional_table(spark: SparkSession, root: str, name: str) -> DataFrame
         if is_missing_path(err):
             return None
         raise
+
+
+#: Header-row text files that give back what was written: outer white space, quotes,
+#: backslashes and line breaks inside values included.
+TEXT_FILE = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "multiLine": True,
+}
