@@ -112,6 +112,8 @@ def _matches(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     copied = np.flatnonzero(ids > ids[leads][code])
     rows, starts, ends = [copied], [at[copied]], [at[copied] + sizes[copied]]
 
+    # A document may hold the same run twice, so all rows of the earliest id are searched.
+    leads = np.flatnonzero(ids == ids[leads][code])
     leads = leads[np.argsort(ids[leads], kind="stable")]
     text, offsets = utf8_bytes(batch.column("run").take(pa.array(leads)))
     first, end = _runs(repeats(text, offsets, ids[leads], length))

@@ -70,7 +70,10 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     n = n.reshape((1 << BITS,) * 3)
     single = (n.sum((0, 1)) + 1) / (n.sum() + (1 << BITS))
     pair = (n.sum(0) + 20 * single) / (n.sum((0, 2))[:, None] + 20)
-    return np.log((n + 5 * pair) / (n.sum(2, keepdims=True) + 5)).astype(np.float32)
+    model = np.log((n + 5 * pair) / (n.sum(2, keepdims=True) + 5)).astype(np.float32)
+    letters = np.arange(1, 27)
+    model[letters, letters, letters] = -20  # a letter written three times is noise, however common
+    return model
 
 
 class Restorer:
