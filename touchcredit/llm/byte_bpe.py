@@ -14,9 +14,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, chain
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -30,7 +32,7 @@ from touchcredit.llm.token_counts import byte_characters
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: How many stretches of text a task remembers before it starts afresh; bounds memory only.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -56,10 +58,15 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as 32-bit integers, which take a tenth of a list's memory and are quick to join."""
+    return array("i", ids).tobytes()
+
+
 class Encoder:
-    """Texts to lists of token ids, or of what ``keep`` makes of the ids of each stretch of text."""
+    """Texts to what ``keep`` makes of the token ids of each of their stretches."""
 
-    def __init__(self, tokenizer: Tokenizer, keep: Callable[[list[int]], object] = list, split: str = SPLIT):
+    def __init__(self, tokenizer: Tokenizer, keep: Callable[[list[int]], object] = packed, split: str = SPLIT):
         self.tokenizer, self.keep = tokenizer, keep
         # The pattern's white space is the Unicode property, which leaves out four control characters.
         unicode_space = split.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
@@ -81,9 +88,6 @@ class Encoder:
             self.known[stretch] = self.keep(list(chain.from_iterable(map(ids.__getitem__, found))))
         return [list(map(self.known.__getitem__, c)) for c in cut]
 
-    def __call__(self, texts: list[str]) -> list[list[int]]:
-        return [list(chain.from_iterable(found)) for found in self.stretches(texts)]
-
 
 class Decoder:
     """Token ids back to bytes or text."""
@@ -99,9 +103,11 @@ class Decoder:
         """Whole characters, also where tokens split them; bytes that form none become U+FFFD."""
         return self.to_bytes(ids).decode("utf-8", errors="replace")
 
-    def ends(self, ids: Iterable[int]) -> list[int]:
-        """Where each token ends, in bytes of the UTF-8 text."""
-        return list(accumulate(len(self.tokens[i]) for i in ids))
+    def lengths(self) -> np.ndarray:
+        """Bytes of each token, by id."""
+        found = np.zeros(max(self.tokens) + 1, np.int32)
+        found[list(self.tokens)] = [len(token) for token in self.tokens.values()]
+        return found
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -123,12 +129,14 @@ def encode_documents(docs: DataFrame, ranks_file: str, text_col: str = "text") -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(model)
-        encoder, decoder, ints = Encoder(tokenizer), Decoder(tokenizer), pa.list_(pa.int32())
+        encoder, lengths = Encoder(tokenizer), Decoder(tokenizer).lengths()
         for batch, texts in _texts(batches):
-            ids = encoder(texts)
-            counts, ends = pa.array(map(len, ids), pa.int64()), pa.array(map(decoder.ends, ids), ints)
-            columns = [batch.column(c) for c in names] + [counts, pa.array(ids, ints), ends]
-            yield pa.RecordBatch.from_arrays(columns, names + list(made))
+            ids = [np.frombuffer(b"".join(found), np.int32) for found in encoder.stretches(texts)]
+            counts = np.array([len(i) for i in ids], np.int64)
+            bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+            ends = np.concatenate([np.cumsum(lengths[i], dtype=np.int32) for i in ids])
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (np.concatenate(ids), ends)]
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in names] + [pa.array(counts), *lists], names + list(made))
 
     slim = docs.select(*(F.col(f"`{c}`").alias(k) for k, c in zip(names, kept)), F.col(text_col).alias("text"))
     schema = [f"{k} {docs.schema[c].dataType.simpleString()}" for k, c in zip(names, kept)]
