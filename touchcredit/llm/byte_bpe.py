@@ -32,7 +32,7 @@ from touchcredit.llm.token_counts import byte_characters
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: How many stretches of text a task remembers before it starts afresh; bounds memory only.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -74,18 +74,20 @@ class Encoder:
         # A piece always starts at a space before a visible character, so text can be cut there first.
         self.cut = re.compile(r"(?= \S)").split
         self.known: dict[str, object] = {}
+        self.piece_ids: dict[str, list[int]] = {}
 
     def stretches(self, texts: list[str]) -> list[list]:
         """For each text, what is kept of its stretches, in order."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.piece_ids.clear()
         cut = [self.cut(t) for t in texts]
         new = {s: self.pieces(s) for s in set(chain.from_iterable(cut)).difference(self.known)}
-        pieces = list(set(chain.from_iterable(new.values())))
+        pieces = list(set(chain.from_iterable(new.values())).difference(self.piece_ids))
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = dict(zip(pieces, (e.ids for e in encoded)))
+        self.piece_ids.update(zip(pieces, (e.ids for e in encoded)))
         for stretch, found in new.items():
-            self.known[stretch] = self.keep(list(chain.from_iterable(map(ids.__getitem__, found))))
+            self.known[stretch] = self.keep([i for piece in found for i in self.piece_ids[piece]])
         return [list(map(self.known.__getitem__, c)) for c in cut]
 
 
