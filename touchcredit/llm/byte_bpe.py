@@ -4,7 +4,7 @@ The vocabulary is a file of base64 tokens and ranks. It is turned into a
 ``tokenizers`` model: every byte becomes a printable character, and every way
 to split a token into two known ones becomes a merge of that token's rank.
 Texts are encoded in Arrow batches; the model sees each distinct piece of a
-batch once, as pieces are merged separately. Decoding turns the characters
+task once, as pieces are merged separately. Decoding turns the characters
 back into bytes; a token may end inside a character, so bytes are joined
 before they are read as UTF-8.
 """
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
@@ -31,7 +30,7 @@ from touchcredit.llm.token_counts import byte_characters
 #: Splits text before merging: contractions, letters, digits or symbols with one leading space, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: How many stretches of text a task remembers before it starts afresh; bounds memory only.
+#: How many pieces of text a task remembers before it starts afresh; bounds memory only.
 REMEMBERED = 500_000
 
 
@@ -64,31 +63,28 @@ def packed(ids: list[int]) -> bytes:
 
 
 class Encoder:
-    """Texts to what ``keep`` makes of the token ids of each of their stretches."""
+    """Texts to token ids, in each of the given forms; every distinct piece is encoded once."""
 
-    def __init__(self, tokenizer: Tokenizer, keep: Callable[[list[int]], object] = packed, split: str = SPLIT):
-        self.tokenizer, self.keep = tokenizer, keep
+    def __init__(self, tokenizer: Tokenizer, *forms: Callable[[list[int]], object], split: str = SPLIT):
+        self.tokenizer, self.forms = tokenizer, forms
         # The pattern's white space is the Unicode property, which leaves out four control characters.
         unicode_space = split.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
         self.pieces = regex.compile(unicode_space).findall
-        # A piece always starts at a space before a visible character, so text can be cut there first.
-        self.cut = re.compile(r"(?= \S)").split
-        self.known: dict[str, object] = {}
-        self.piece_ids: dict[str, list[int]] = {}
-
-    def stretches(self, texts: list[str]) -> list[list]:
-        """For each text, what is kept of its stretches, in order."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.piece_ids.clear()
-        cut = [self.cut(t) for t in texts]
-        new = {s: self.pieces(s) for s in set(chain.from_iterable(cut)).difference(self.known)}
-        pieces = list(set(chain.from_iterable(new.values())).difference(self.piece_ids))
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        self.piece_ids.update(zip(pieces, (e.ids for e in encoded)))
-        for stretch, found in new.items():
-            self.known[stretch] = self.keep([i for piece in found for i in self.piece_ids[piece]])
-        return [list(map(self.known.__getitem__, c)) for c in cut]
+        self.known: list[dict[str, object]] = [{} for _ in forms]
+
+    def encode(self, texts: list[str]) -> Iterator[list[Iterator]]:
+        """For each text and form, the ids of its pieces, in order."""
+        if len(self.known[0]) > REMEMBERED:
+            for known in self.known:
+                known.clear()
+        cut = [self.pieces(t) for t in texts]
+        new = list(set(chain.from_iterable(cut)).difference(self.known[0]))
+        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = encoding.ids
+            for form, known in zip(self.forms, self.known):
+                known[piece] = form(ids)
+        for pieces in cut:
+            yield [map(known.__getitem__, pieces) for known in self.known]
 
 
 class Decoder:
@@ -131,9 +127,9 @@ def encode_documents(docs: DataFrame, ranks_file: str, text_col: str = "text") -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(model)
-        encoder, lengths = Encoder(tokenizer), Decoder(tokenizer).lengths()
+        encoder, lengths = Encoder(tokenizer, packed), Decoder(tokenizer).lengths()
         for batch, texts in _texts(batches):
-            ids = [np.frombuffer(b"".join(found), np.int32) for found in encoder.stretches(texts)]
+            ids = [np.frombuffer(b"".join(found), np.int32) for (found,) in encoder.encode(texts)]
             counts = np.array([len(i) for i in ids], np.int64)
             bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
             ends = np.concatenate([np.cumsum(lengths[i], dtype=np.int32) for i in ids])
@@ -161,13 +157,14 @@ def round_trip_digest(docs: DataFrame, ranks_file: str, id_col: str = "doc_id",
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(model)
         decoder = Decoder(tokenizer)
-        encoder = Encoder(tokenizer, lambda ids: (len(ids), " ".join(map(str, ids)), decoder.to_bytes(ids)))
+        encoder = Encoder(tokenizer, lambda ids: " ".join(map(str, ids)), decoder.to_bytes)
         for batch, texts in _texts(batches):
             counts, spelled, decoded = [], [], []
-            for found in encoder.stretches(texts):
-                counts.append(sum(n for n, _, _ in found))
-                spelled.append(sha(" ".join([ids for n, ids, _ in found if n]).encode()))
-                decoded.append(sha(b"".join([data for _, _, data in found])))
+            for found, data in encoder.encode(texts):
+                ids = " ".join(found)
+                counts.append(ids.count(" ") + 1 if ids else 0)
+                spelled.append(sha(ids.encode()))
+                decoded.append(sha(b"".join(data)))
             columns = [batch.column("id"), pa.array(counts, pa.int64()), pa.array(spelled), pa.array(decoded)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
