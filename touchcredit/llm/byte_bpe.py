@@ -31,7 +31,7 @@ from touchcredit.llm.token_counts import byte_characters
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: How many pieces of text a task remembers before it starts afresh; bounds memory only.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
