@@ -162,6 +162,31 @@ def test_repeats_equal_brute_force(spark):
         assert cut[i] == (None if texts[i] is None else kept.decode("utf-8", "ignore"))
 
 
+def test_a_passage_of_many_texts_is_not_gathered_in_one_array(spark, monkeypatch):
+    limit, whole = 8 << 10, suffix_dedup.repeats
+
+    def bounded(text, *others):
+        assert len(text) < 2 * limit  # several small keys share an array
+        return whole(text, *others)
+
+    monkeypatch.setattr(suffix_dedup, "ARRAY_BYTES", limit)
+    monkeypatch.setattr(suffix_dedup, "repeats", bounded)
+    rng = random.Random(9)
+    passages = ["".join(rng.choice("abcdefgh") for _ in range(300)) for _ in range(2)]
+    # Made-up texts: all but two share one passage, those two another.
+    own = [["".join(rng.choice("ijklmnop") for _ in range(100)) for _ in range(2)] for _ in range(400)]
+    texts = [passages[i >= 398].join(sides) for i, sides in enumerate(own)]
+    first = {}
+    for i, t in enumerate(texts):
+        for p in range(len(t) - 49):
+            first.setdefault(t[p : p + 50], i)
+    cut = {r["doc_id"]: r["text"] for r in suffix_dedup.remove_repeats(documents(spark, texts)).collect()}
+    for i, t in enumerate(texts):
+        gone = {p + j for p in range(len(t) - 49) if first[t[p : p + 50]] < i for j in range(50)}
+        assert cut[i] == "".join(c for p, c in enumerate(t) if p not in gone)
+    assert cut[0] == texts[0] and cut[398] == texts[398] and len(cut[399]) <= 200
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = documents(spark, ["x"]).where("false")
     words, ranks = vocabulary("word_bpe_49k.json"), vocabulary("byte_bpe_50k.tiktoken")

@@ -11,7 +11,9 @@ One array over a corpus would be neither distributed nor needed. The smallest
 hash of the ``SEED``-byte strings inside a stretch is the same wherever the
 stretch occurs. Runs of stretches with one smallest hash travel under it as
 their key, and only where at least two different texts have that key, so any
-task can build the array of its own keys.
+task can build the array of its own keys. A key whose runs are too many for one
+array is not kept together: its stretches are grouped by their own bytes, each
+with the smallest id that has it.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from touchcredit.llm.shingles import mix
 
 #: Length of the strings whose smallest hash is the key of a stretch.
 SEED = 16
-#: Bytes of which one suffix array is built; only a single key with more goes beyond.
+#: Bytes of which one suffix array is built; the stretches of a key with more are grouped one by one.
 ARRAY_BYTES = 4 << 20
 
 
@@ -125,6 +127,23 @@ def _matches(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[rows]), batch.column("hash").take(pa.array(rows)), pa.array(spans)], ["id", "hash", "span"])
 
 
+def _listed(key: np.ndarray, row: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """True where the row's list has the key."""
+    listed = lists.flatten().to_numpy().view(np.uint64)
+    of = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()).astype(np.uint64)
+    return np.isin(mix(key + mix(row.astype(np.uint64))), mix(listed + mix(of)))
+
+
+def _repeated_strings(runs: DataFrame, length: int) -> DataFrame:
+    """The same stretches as ``_matches`` finds, one by one: rows with equal bytes need not meet in one task."""
+    shifts = F.explode(F.sequence(F.lit(0), F.octet_length("run") - length))
+    strings = runs.select("id", "hash", "at", "run", shifts.alias("shift"))
+    strings = strings.select("id", "hash", (F.col("at") + F.col("shift")).alias("at"), F.expr(f"substring(run, shift + 1, {length})").alias("string"))
+    firsts = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    later = strings.join(firsts.drop("last"), "string").where("id > first")
+    return later.select("id", "hash", F.shiftleft("at", 32).bitwiseOR(F.col("at") + length).alias("span"))
+
+
 def _merged(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Union of the spans: starts and ends of what touches."""
     spans = np.sort(spans)
@@ -144,14 +163,16 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             data, offsets = utf8_bytes(batch.column("text"))
-            starts, _, key = stretch_keys(data, offsets, length)
+            starts, last, key = stretch_keys(data, offsets, length)
             row = np.searchsorted(offsets, starts, side="right") - 1
             order = np.lexsort((key, row))
+            total = np.concatenate([[0], np.cumsum((last - starts + length)[order])])
             new = np.ones(len(order), bool)
             new[1:] = (key[order][1:] != key[order][:-1]) | (row[order][1:] != row[order][:-1])
+            size = np.diff(total[np.append(np.flatnonzero(new), len(order))])
             order = order[new]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key[order].view(np.int64)), batch.column("hash").take(pa.array(row[order]))], ["key", "hash"]
+                [pa.array(key[order].view(np.int64)), batch.column("hash").take(pa.array(row[order])), pa.array(size)], ["key", "hash", "size"]
             )
 
     # Texts that occur more than once count once, under their smallest id; the copies go whole.
@@ -162,9 +183,14 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     copies = copies.select("id", "hash", F.col("size").cast("long").alias("span"))
 
     per_key = Window.partitionBy("key")
-    keyed = texts.select("hash", "text").mapInArrow(keys, "key long, hash long")
-    shared = keyed.withColumn("several", F.min("hash").over(per_key) < F.max("hash").over(per_key)).where("several")
-    wanted = shared.groupBy("hash").agg(F.collect_set("key").alias("keys"))
+    keyed = texts.select("hash", "text").mapInArrow(keys, "key long, hash long, size long")
+    shared = keyed.select(
+        "key",
+        "hash",
+        (F.min("hash").over(per_key) < F.max("hash").over(per_key)).alias("several"),
+        (F.sum("size").over(per_key) > ARRAY_BYTES).alias("large"),
+    ).where("several")
+    wanted = shared.groupBy("hash").agg(F.collect_set("key").alias("keys"), F.collect_set(F.when(F.col("large"), F.col("key"))).alias("large"))
     wanted = stored(wanted.join(firsts.select("hash", F.col("first").alias("id")), "hash"), "repeats")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,19 +199,16 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
             data, offsets = utf8_bytes(batch.column("text"))
             starts, last, key = stretch_keys(data, offsets, length)
             row = np.searchsorted(offsets, starts, side="right") - 1
-            lists = batch.column("keys")
-            listed = lists.flatten().to_numpy().view(np.uint64)
-            of = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()).astype(np.uint64)
-            chosen = np.isin(mix(key + mix(row.astype(np.uint64))), mix(listed + mix(of)))
-            starts, ends, key, row = starts[chosen], last[chosen] + length, key[chosen], row[chosen]
+            chosen, large = (_listed(key, row, batch.column(c)) for c in ("keys", "large"))
+            starts, ends, key, row, large = starts[chosen], last[chosen] + length, key[chosen], row[chosen], large[chosen]
             sizes = ends - starts
             places = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
             bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             pieces = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(data[places])])
             take = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch.column("id").take(take), batch.column("hash").take(take), pa.array(starts - offsets[row]), pieces],
-                ["key", "id", "hash", "at", "run"],
+                [pa.array(key.view(np.int64)), batch.column("id").take(take), batch.column("hash").take(take), pa.array(starts - offsets[row]), pieces, pa.array(large)],
+                ["key", "id", "hash", "at", "run", "large"],
             )
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,9 +227,14 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
         if held and (rows := pa.concat_batches(held)).num_rows:
             yield _matches(rows, length)
 
-    travelling = texts.join(wanted, ["id", "hash"], "left").mapInArrow(runs, "key long, id long, hash long, at long, run binary")
-    found = travelling.repartition("key").sortWithinPartitions("key").mapInArrow(match, "id long, hash long, span long")
-    spans = found.union(copies).groupBy("id", "hash").agg(F.collect_list("span").alias("spans"))
+    schema = "key long, id long, hash long, at long, run binary, large boolean"
+    travelling, found = texts.join(wanted, ["id", "hash"], "left").mapInArrow(runs, schema), copies
+    if not wanted.where(F.size("large") > 0).isEmpty():
+        travelling = stored(travelling, "repeats")
+        found = found.union(_repeated_strings(travelling.where("large"), length))
+        travelling = travelling.where("NOT large")
+    travelling = travelling.drop("large").repartition("key").sortWithinPartitions("key")
+    spans = found.union(travelling.mapInArrow(match, "id long, hash long, span long")).groupBy("id", "hash").agg(F.collect_list("span").alias("spans"))
     return texts.join(spans, ["id", "hash"], "left")
 
 
