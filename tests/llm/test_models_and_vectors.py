@@ -57,6 +57,21 @@ def test_disguised_insults_are_found(spark):
     assert found[10_001] == found[10_002] == found[10_004] == 1 and found[10_003] == 0
 
 
+def test_disguises_are_read_wherever_they_stand():
+    """Made-up words, some of them disguised as insults are."""
+    plain = ["gras", "hate", "kill", "die", "idiót", "злой", "berra", "lomden"]
+    counts = np.zeros((64, 64, 64))
+    for w in plain:
+        c = np.frombuffer(b"\n\n" + w.encode() + b"\n\n", np.uint8)
+        c = np.frombuffer(c.tobytes().translate(toxicity.CLASS_OF), np.uint8)
+        np.add.at(counts, (c[:-2], c[1:-1], c[2:]), 100)
+    restorer = toxicity.Restorer(np.log((counts + 0.5) / (counts.sum(2, keepdims=True) + 32)))
+    cases = {"gra$": "gras", "hat3": "hate", "k1l1": "kill", "d i e": "die", "i d i ó t": "idiót", "з л о й": "злой", "berra lomden": "berra lomden"}
+    for seen, meant in cases.items():
+        for text, wanted in ((seen, meant), (f"berra {seen} lomden", f"berra {meant} lomden")):
+            assert restorer.text(text.encode()).decode() == wanted
+
+
 def vectors(spark, dims=24):
     """Made-up vectors with near copies, exact copies and unusable rows."""
     rng = np.random.default_rng(4)

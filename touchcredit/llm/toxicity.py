@@ -96,14 +96,15 @@ class Restorer:
             then: dict[tuple[int, int], tuple[float, bytes]] = {}
             for (p, q), (score, text) in best.items():
                 options = [((q, c), score + cost + self.likelihood[p][q][c], text + r) for r, c, cost in readings]
-                options += [((p, q), score + cost + REPEATED, text) for _, c, cost in readings if c and c == q]
+                if b < 128:  # bytes of one character may have the same class
+                    options += [((p, q), score + cost + REPEATED, text) for _, c, cost in readings if c and c == q]
                 if b in SEPARATORS:
                     options.append(((p, q), score + SEPARATED, text))
                 for state, value, written in options:
                     if state not in then or value > then[state][0]:
                         then[state] = value, written
             best = then
-        restored = max((score + self.likelihood[p][q][0], text) for (p, q), (score, text) in best.items())[1]
+        restored = max((score + (self.likelihood[p][q][0] if q else 0.0), text) for (p, q), (score, text) in best.items())[1]
         if len(self.known) > 200_000:
             self.known.clear()
         self.known[seen] = restored
@@ -111,24 +112,26 @@ class Restorer:
 
     def spans(self, text: np.ndarray) -> list[tuple[int, int]]:
         """Stretches of the bytes to decode, in order and apart from each other."""
-        if len(text) < 3:
+        if len(text) < 2:
             return []
         c, alike = _classes[text], _alike[text]
         letter = c > 0
-        # A look-alike just before a letter, or a doubled letter that is unlikely there.
-        hits = [np.flatnonzero(alike[:-1] & letter[1:])]
-        double = np.flatnonzero((c[1:-1] == c[2:]) & letter[2:] & (text[2:] < 128))
-        hits.append(double[self.model[c[double], c[double + 1], c[double + 2]] < ODD_DOUBLE] + 1)
-        at, spaces = np.concatenate(hits), np.flatnonzero(_space[text])
+        spaces = np.flatnonzero(_space[text])
         edges = np.concatenate([[-1], spaces, [len(text)]])
-        word = np.searchsorted(spaces, at)
+        # Words with both a letter and a look-alike, or with a doubled letter that is unlikely there.
+        letters, alikes = (np.diff(np.concatenate([[0], np.cumsum(x)])[np.maximum(edges, 0)]) > 0 for x in (letter, alike))
+        double = np.flatnonzero((c[1:-1] == c[2:]) & letter[2:] & (text[2:] < 128))
+        double = double[self.model[c[double], c[double + 1], c[double + 2]] < ODD_DOUBLE] + 1
+        word = np.concatenate([np.flatnonzero(letters & alikes), np.searchsorted(spaces, double)])
         found = set(zip((edges[word] + 1).tolist(), edges[word + 1].tolist()))
-        # Single letters, set apart by the same separator three times or more.
-        sign = np.concatenate([[False], letter | alike & ~_separator[text], [False]])
+        # Three single letters or more, set apart by the same separator; a letter may have several bytes.
+        starts = np.append(np.flatnonzero(text & 0xC0 != 0x80), len(text))
+        char = text[starts[:-1]]
+        sign = np.concatenate([[False], (_classes[char] > 0) | _alike[char] & ~_separator[char], [False]])
         alone = sign[1:-1] & ~sign[:-2] & ~sign[2:]
-        gap = alone[:-2] & alone[2:] & _separator[text[1:-1]]
-        run = np.flatnonzero(gap[:-4] & gap[2:-2] & gap[4:] & (text[1:-5] == text[3:-3]) & (text[3:-3] == text[5:-1])) if len(gap) > 4 else []
-        found.update((i, i + 7) for i in map(int, run))
+        gap = alone[:-2] & alone[2:] & _separator[char[1:-1]]
+        run = np.flatnonzero(gap[:-2] & gap[2:] & (char[1:-3] == char[3:-1]))
+        found.update(zip(starts[run].tolist(), starts[run + 5].tolist()))
         merged: list[tuple[int, int]] = []
         for start, end in sorted(found):
             if merged and start < merged[-1][1]:
