@@ -91,6 +91,12 @@ def test_mix_reaches_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in rows)
 
 
+def test_equally_large_sources_share_the_whole_budget(spark):
+    sizes = spark.createDataFrame([(s, 1_000) for s in "abcde"], "source string, source_size long")
+    targets = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
+    assert targets == pytest.approx({"a": 2_000, "b": 1_400, "c": 700, "d": 2_000, "e": 1_400})
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = made_up(5, 3_000) + ["same text"] * 1_500 + [None] * 500
     rows = sharding.shard_documents(documents(spark, texts), shards=4).collect()

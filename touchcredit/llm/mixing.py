@@ -94,8 +94,8 @@ def source_targets(
         F.sum("source_size").over(everything) * min(budget_share, most_passes) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
     ) / F.sum("weight").over(onward)
     levelled = weighed.withColumn("level", level)
-    # The level of the first source that is not full holds for all after it.
-    shared = F.min(F.when(F.col("level") <= F.col("fill"), F.struct("fill", "level"))).over(everything)["level"]
+    # The level of the first source that is not full holds for all after it; theirs are no higher.
+    shared = F.max(F.when(F.col("level") <= F.col("fill"), F.col("level"))).over(everything)
     target = F.least("cap", F.coalesce(shared * F.col("weight"), F.col("cap")))
     return levelled.withColumn("target", target).select("source", "source_size", "target")
 
