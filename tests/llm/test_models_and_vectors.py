@@ -119,6 +119,17 @@ def test_neighbours_are_ranked_exactly(spark):
     assert vector_search.nearest_neighbours(frame.where("false"), frame).count() == 0
 
 
+def test_few_vectors_are_all_found(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, [float(x) for x in rng.standard_normal(24 if i < 11 else 7)]) for i in range(15)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = vector_search.nearest_neighbours(frame, frame).toPandas()
+    for i in range(15):
+        alike = range(11) if i < 11 else range(11, 15)
+        mine = found[found["query_id"] == i].sort_values("rank")
+        assert sorted(mine["vec_id"]) == [j for j in alike if j != i] and list(mine["rank"]) == list(range(1, len(alike)))
+
+
 def test_components_of_paths_stars_and_rings(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(i, 500) for i in range(501, 540)]

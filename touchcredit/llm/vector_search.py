@@ -89,6 +89,16 @@ def _rank(k: int):
     return rank
 
 
+def _search(rows: DataFrame, asked: DataFrame, k: int, kind: str) -> DataFrame:
+    """The k nearest rows of each bucket, or part of one, for the queries that look there: query, id, score."""
+    bucket = ["size", "table", "axis"]
+    counts = rows.groupBy(*bucket).agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    held = rows.join(counts, bucket).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
+    asks = asked.join(counts, bucket).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    both = held.withColumn("asks", F.lit(False)).unionByName(asks.withColumn("asks", F.lit(True)))
+    return both.groupBy(*bucket, "part").applyInPandas(_rank(k), f"query {kind}, id {kind}, score double").distinct()
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -104,17 +114,20 @@ def nearest_neighbours(
     query does not find its own id. Vectors that are null, empty, zero or hold null or
     non-finite components take no part, and only equally long vectors are compared. Hashes
     follow the vectors' directions, so recall is best where lengths are alike. A query
-    gets fewer than ``k`` rows only if its buckets hold fewer. Ids should be unique.
+    whose buckets hold fewer than ``k`` rows is compared with all equally long vectors.
+    Ids should be unique.
     """
     kind = vectors.schema[id_col].dataType.simpleString()
     rows = stored(_buckets(usable_vectors(vectors, vector_col, id_col), tables, 1, kind), "neighbours")
     asked = stored(_buckets(usable_vectors(queries, vector_col, id_col), tables, probes, kind), "neighbours")
-    bucket = ["size", "table", "axis"]
-    counts = rows.groupBy(*bucket).agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    held = rows.join(counts, bucket).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
-    asks = asked.join(counts, bucket).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    both = held.withColumn("asks", F.lit(False)).unionByName(asks.withColumn("asks", F.lit(True)))
-    found = both.groupBy(*bucket, "part").applyInPandas(_rank(k), f"query {kind}, id {kind}, score double").distinct()
     place = F.row_number().over(Window.partitionBy("query").orderBy("score", "id"))
-    ranked = found.withColumn("rank", place).where(F.col("rank") <= k)
+    near = stored(_search(rows, asked, k, kind).withColumn("rank", place).where(F.col("rank") <= k), "neighbours")
+
+    # One bucket of all vectors of a length for the queries that found too few.
+    full = near.where(F.col("rank") == k).select(F.col("query").alias("id"))
+    one = ["id", "vector", F.size("vector").alias("size"), F.lit(0).alias("axis"), F.lit(0).alias("table")]
+    short = stored(usable_vectors(queries, vector_col, id_col).join(full, "id", "left_anti").select(*one), "neighbours")
+    alike = usable_vectors(vectors, vector_col, id_col).select(*one).join(short.select("size").distinct(), "size", "left_semi")
+    rest = _search(alike, short, k, kind).withColumn("rank", place).where(F.col("rank") <= k)
+    ranked = near.join(full.withColumnRenamed("id", "query"), "query", "left_semi").unionByName(rest)
     return ranked.select(F.col("query").alias("query_id"), "rank", F.col("id").alias(id_col), "score")
