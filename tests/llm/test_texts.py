@@ -141,6 +141,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash_dedup.without_near_duplicates(docs).count() == len(set(group))
 
 
+def test_pairs_at_any_threshold_are_missed_as_rarely():
+    for percent in (60, 70, 80, 85, 90):
+        shared = 1 - (1 - (percent / 100) ** minhash_dedup.ROWS) ** minhash_dedup.bands_for(percent)
+        assert 1 - shared**2 <= 0.001
+    assert minhash_dedup.bands_for(85) == 8
+
+
 def test_repeats_equal_brute_force(spark):
     rng = random.Random(8)
     pool = ["".join(rng.choice("abcdé \n") for _ in range(rng.choice([15, 30, 80]))) for _ in range(12)]

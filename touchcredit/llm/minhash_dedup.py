@@ -2,12 +2,13 @@
 
 Two small collections of band hashes are computed for each text. Every pair of
 one from each collection is a table key, so 8 + 8 bands give 64 tables for the
-minhashes of 16. Texts that share keys, directly or through others, form a
+minhashes of 16. The lower the similarity asked for, the more bands. Texts that share keys, directly or through others, form a
 family; within a family all sets are compared exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,24 +21,29 @@ from touchcredit.llm.common import slices, stored
 from touchcredit.llm.components import connected_components
 from touchcredit.llm.shingles import mix, shingle_sets
 
-#: Bands of each collection and minhashes of a band. Two texts with similarity 0.85 share a key with a chance of 99.9%.
-BANDS, ROWS = 8, 3
+#: Minhashes of a band, and the chance that two texts just similar enough share no band of a collection.
+ROWS, MISSED = 3, 0.0005
 #: A family is compared in blocks of about this many texts and shingles, two blocks at a time.
 BLOCK_TEXTS, BLOCK_SHINGLES = 2_000, 2_000_000
 
-_FACTORS = np.random.default_rng(5).integers(0, 1 << 63, 2 * BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+def bands_for(percent: int) -> int:
+    """Bands of each collection with which a pair at the threshold is missed as rarely as at any other."""
+    similarity = min(max(percent, 1), 99) / 100
+    return math.ceil(math.log(MISSED) / math.log(1 - similarity**ROWS))
 
-def band_hashes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row of 2 * BANDS band hashes for each set; sets must not be empty."""
-    bands = np.zeros((len(offsets) - 1, 2 * BANDS), np.uint64)
-    for i, factor in enumerate(_FACTORS):
+
+def band_hashes(hashes: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
+    """One row of 2 * ``count`` band hashes for each set; sets must not be empty."""
+    factors = np.random.default_rng(5).integers(0, 1 << 63, 2 * count * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    bands = np.zeros((len(offsets) - 1, 2 * count), np.uint64)
+    for i, factor in enumerate(factors):
         band = i // ROWS
         bands[:, band] = mix(bands[:, band] + np.minimum.reduceat(hashes * factor, offsets[:-1]) + np.uint64(i))
     return bands
 
 
-def _sketches(docs: DataFrame, kind: str) -> DataFrame:
+def _sketches(docs: DataFrame, kind: str, count: int) -> DataFrame:
     """For each row: id, n_shingles, a 128-bit identity of its set, and its band hashes."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,13 +52,13 @@ def _sketches(docs: DataFrame, kind: str) -> DataFrame:
             sizes = np.diff(offsets)
             full = np.flatnonzero(sizes)
             bounds = np.append(offsets[:-1][full], len(hashes))
-            bands = np.zeros((len(sizes), 2 * BANDS), np.int64)
+            bands = np.zeros((len(sizes), 2 * count), np.int64)
             identity = np.zeros((2, len(sizes)), np.int64)
             if len(full):
-                bands[full] = band_hashes(hashes, bounds).view(np.int64)
+                bands[full] = band_hashes(hashes, bounds, count).view(np.int64)
                 identity[0][full] = np.add.reduceat(hashes, bounds[:-1]).view(np.int64)
                 identity[1][full] = np.add.reduceat(mix(hashes), bounds[:-1]).view(np.int64)
-            lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BANDS), pa.array(half.ravel())) for half in (bands[:, :BANDS], bands[:, BANDS:])]
+            lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * count), pa.array(half.ravel())) for half in (bands[:, :count], bands[:, count:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes), pa.array(identity[0]), pa.array(identity[1]), *lists],
                 ["id", "n_shingles", "set_a", "set_b", "left", "right"],
@@ -96,7 +102,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    rows = stored(_sketches(texts, kind), "near_duplicates")
+    rows = stored(_sketches(texts, kind, bands_for(percent)), "near_duplicates")
 
     # Rows with equal sets are one text from here on, whatever their number.
     same = ["set_a", "set_b", "n_shingles"]
