@@ -11,6 +11,7 @@ from touchcredit.llm import (
     minhash_dedup,
     mixing,
     quality_rules,
+    ranked_search,
     sharding,
     suffix_dedup,
     token_counts,
@@ -77,3 +78,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings found for every hundredth one, among all."""
     rows = table(spark, folder, "embeddings")
     return vector_search.nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), k=10)
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark passage."""
+    return ranked_search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
