@@ -10,6 +10,7 @@ from touchcredit.llm import (
     byte_bpe,
     minhash_dedup,
     mixing,
+    personal_data,
     quality_rules,
     ranked_search,
     sharding,
@@ -83,3 +84,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that rank highest for each benchmark passage."""
     return ranked_search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, with the terms that the corpus shows to reveal it."""
+    return personal_data.span_digest(personal_data.personal_data(table(spark, folder, "documents")))
