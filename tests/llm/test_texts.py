@@ -14,7 +14,7 @@ from touchcredit.llm import byte_bpe, minhash_dedup, mixing, sharding, suffix_de
 ODD_TEXTS = [
     None, "", " ", "\n\n  x  ", "ΑΣ ΟΔΟΣ İstanbul", "a\x1cb \x85 \xa0x", "é ́a ﬁ", "'ll 'LL it'S 12345 !!!?",
     "日本語テキスト 🎉🎉", "a" * 30_000, "<|endoftext|>x <|endoftext|>", "one two", "one two",
-]
+]
 
 
 def vocabulary(name):
@@ -207,5 +207,5 @@ def test_empty_tables_give_empty_results(spark):
         token_counts.count_tokens(empty, words), byte_bpe.round_trip_digest(empty, ranks), byte_bpe.encode_documents(empty, ranks),
         mixing.mix_sources(empty), mixing.mixed_documents(empty), sharding.shard_documents(empty),
         minhash_dedup.near_duplicates(empty), suffix_dedup.repeat_digest(empty), suffix_dedup.remove_repeats(empty),
-    ):
+    ):
         assert out.count() == 0

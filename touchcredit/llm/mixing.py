@@ -118,11 +118,11 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """One row per input row: ``id_col``, size, source_size, target, copies, taken.
+    """One row per input row: ``id_col``, size, source_size, target, copies, taken, content.
 
     ``size`` is the number of words of the text, ``copies`` how often the mix
     takes the document (0 up to ``most_passes``, rounded up), ``taken`` the words
-    that makes. Null and empty texts have size 0 and add nothing; a null source is
+    that makes, ``content`` a hash of text and source. Null and empty texts have size 0 and add nothing; a null source is
     a source of its own; repeated rows are documents each. Sources and the exact
     lengths within a source are summed before they meet in one task.
     """
@@ -132,6 +132,7 @@ def mix_sources(
             F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             F.xxhash64(F.col(id_col), F.lit(seed)).alias("draw"),
+            F.xxhash64(text_col, source_col).alias("content"),
         ),
         "mixing",
     )
@@ -155,16 +156,20 @@ def mix_sources(
     return (
         chosen.withColumn("copies", copies)
         .join(targets.select("place", "source_size", "target"), "place")
-        .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "content")
     )
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The documents of the mix with all their columns, each as often as the mix takes it.
 
-    Needs unique ids. Options are those of ``mix_sources``.
+    Rows that repeat are documents each. Options are those of ``mix_sources``.
     """
-    picked = mix_sources(docs, id_col=id_col, **options).where("copies > 0").select(F.col(id_col).alias("_mixed"), "copies")
-    joined = docs.join(picked, docs[id_col] == picked["_mixed"])
-    repeated = joined.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
-    return repeated.drop("_copy")
+    mix = mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
+    plans = mix.groupBy(F.col(id_col).alias("id"), "content").agg(F.sort_array(F.collect_list("copies")).alias("copies"))
+    same = (docs[id_col] == plans["id"]) & (F.xxhash64(docs[text_col], docs[source_col]) == plans["content"])
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    # Equal rows take the planned numbers of copies in turn.
+    turn = F.row_number().over(Window.partitionBy(plans["id"], plans["content"]).orderBy(F.lit(0)))
+    chosen = docs.join(plans, same).select(row, F.element_at(plans["copies"], turn).cast("int").alias("copies"))
+    return chosen.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")

@@ -288,5 +288,5 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     shorter = find_repeats(docs, length, id_col, text_col).where("spans IS NOT NULL").mapInArrow(cut, "_id long, _hash long, _kept string").distinct()
     same = (docs[id_col] == shorter["_id"]) & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == shorter["_hash"])
-    text = F.when(F.col("_id").isNotNull(), F.col("_kept")).otherwise(docs[text_col]).alias(text_col)
+    text = F.when(shorter["_id"].isNotNull(), shorter["_kept"]).otherwise(docs[text_col]).alias(text_col)
     return docs.join(shorter, same, "left").select(*(text if c == text_col else docs[c] for c in docs.columns))
