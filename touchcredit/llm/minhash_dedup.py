@@ -25,6 +25,8 @@ from touchcredit.llm.shingles import mix, shingle_sets
 ROWS, MISSED = 3, 0.0005
 #: A family is compared in blocks of about this many texts and shingles, two blocks at a time.
 BLOCK_TEXTS, BLOCK_SHINGLES = 2_000, 2_000_000
+#: Bytes of text that a task turns into shingles at once; each takes about a hundred bytes of memory meanwhile.
+SLICE = 1 << 20
 
 
 def bands_for(percent: int) -> int:
@@ -47,7 +49,7 @@ def _sketches(docs: DataFrame, kind: str, count: int) -> DataFrame:
     """For each row: id, n_shingles, a 128-bit identity of its set, and its band hashes."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", SLICE):
             hashes, offsets = shingle_sets(batch.column("text").to_pylist())
             sizes = np.diff(offsets)
             full = np.flatnonzero(sizes)
@@ -119,7 +121,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     members = members.join(sizes, "family").select("id", "family", F.ceil("blocks").cast("int").alias("blocks"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", SLICE):
             hashes, offsets = shingle_sets(batch.column("text").to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("id", "family", "blocks")] + [lists], ["id", "family", "blocks", "shingles"])
@@ -148,5 +150,5 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 
 def without_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that ``near_duplicates`` keeps, with all their columns: one of each group."""
-    kept = near_duplicates(docs, percent, id_col, text_col).where("kept").select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").select(docs.columns)
+    gone = near_duplicates(docs, percent, id_col, text_col).where("NOT kept").select(id_col).distinct()
+    return docs.join(stored(gone, "near_duplicates"), id_col, "left_anti").select(docs.columns)

@@ -10,6 +10,7 @@ scoring is plain arithmetic on columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add, and_
 from typing import NamedTuple
@@ -36,11 +37,11 @@ class RuleModel(NamedTuple):
     intercept: float
     weights: dict[Rule, float]
 
-    def score(self) -> Column:
-        """Probability of good quality, from the statistics' columns."""
+    def score(self, of: Callable[[str], Column] = F.col) -> Column:
+        """Probability of good quality; ``of`` gives the column of a statistic."""
 
         def holds(rule: Rule) -> Column:
-            return reduce(and_, (F.col(c.statistic) > c.threshold if c.above else F.col(c.statistic) <= c.threshold for c in sorted(rule)))
+            return reduce(and_, (of(c.statistic) > c.threshold if c.above else of(c.statistic) <= c.threshold for c in sorted(rule)))
 
         terms = [F.when(holds(rule), weight).otherwise(0.0) for rule, weight in self.weights.items()]
         return 1 / (1 + F.exp(-reduce(add, terms, F.lit(self.intercept))))
@@ -138,6 +139,18 @@ def fit_rules(
     return RuleModel(float(b), {rule: float(w) for rule, w in zip(found, weights) if w})
 
 
+def _drawn(labels: DataFrame, sample: int, id_col: str) -> DataFrame:
+    """(id, label) of at most ``sample`` rows that may teach, drawn by a hash of the id."""
+    usable = labels.select(F.col(id_col).alias("id"), F.col("quality").alias("label")).where(~held_out(F.col("id")) & F.col("label").isNotNull())
+    return F.broadcast(usable.orderBy(F.xxhash64("id"), "label").limit(sample))
+
+
+def _learned(labelled: DataFrame, names: list[str]) -> RuleModel:
+    """Rules from (id, label, statistics); of rows that share id and label one teaches, so no more come than were drawn."""
+    rows = labelled.groupBy("id", "label").agg(F.min(F.struct(*names)).alias("s")).select("label", "s.*").toPandas().sort_values(["label", *names])
+    return fit_rules(rows[names].to_numpy(np.float64), (rows["label"] > 0).to_numpy(np.float64), names)
+
+
 def score_quality(
     docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 20_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -151,14 +164,7 @@ def score_quality(
     """
     statistics = text_statistics(F.col(text_col))
     measured = stored(docs.select(F.col(id_col).alias("id"), *(c.alias(n) for n, c in statistics.items())), "quality")
-    drawn = (
-        labels.select(F.col(id_col).alias("id"), F.col("quality").alias("label"))
-        .where(~held_out(F.col("id")) & F.col("label").isNotNull())
-        .orderBy(F.xxhash64("id"), "label")
-        .limit(sample)
-    )
-    rows = measured.join(F.broadcast(drawn), "id").select(*statistics, "label").limit(2 * sample).toPandas()
-    model = fit_rules(rows[list(statistics)].to_numpy(np.float64), (rows["label"] > 0).to_numpy(np.float64), list(statistics))
+    model = _learned(measured.join(_drawn(labels, sample, id_col), "id"), list(statistics))
     scored = measured.withColumn("score", model.score())
     return scored.select(
         F.col("id").alias(id_col),
@@ -173,6 +179,9 @@ def good_documents(
     docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 20_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows of ``docs`` that ``score_quality`` does not reject, with all their columns."""
-    scored = score_quality(docs, labels, threshold, sample, id_col, text_col)
-    rejected = scored.where("predicted = 0").select(id_col).distinct()
-    return docs.join(rejected, id_col, "left_anti").select(docs.columns)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(_drawn(labels, sample, id_col), "id")
+    statistics = text_statistics(F.col("text"))
+    model = _learned(texts.select("id", "label", *(c.alias(n) for n, c in statistics.items())), list(statistics))
+    measured = F.struct(*(c.alias(n) for n, c in text_statistics(F.col(text_col)).items()))
+    # As the element of an array the statistics are computed once, however many rules read them.
+    return docs.where(F.exists(F.array(measured), lambda s: model.score(lambda name: s[name]) >= threshold))
