@@ -1,7 +1,5 @@
 """Model invariants on random small journey tables."""
 
-import numpy as np
-import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -27,20 +25,14 @@ def test_credit_sums_and_markov_base(spark, table):
         assert total == pytest.approx(conversions)
     credit = sum(r["credit"] for r in shapley.shapley(j).collect())
     assert credit == pytest.approx(conversions)
-    edges = markov.markov_transitions(j).toPandas()
-    probs = edges.set_index(["from_state", "to_state"])["probability"]
-    states = sorted(set(edges["from_state"]) | set(edges["to_state"]))
-    index = {s: k for k, s in enumerate(states)}
-    if "(conversion)" in index:
-        base = markov._conversion_probability(states, index, _matrix(probs, states, index), None)
-    else:
-        base = 0.0
-    # the chain's conversion probability from (start) is the observed conversion rate
-    assert base == pytest.approx(conversions / len(table))
-
-
-def _matrix(probs: pd.Series, states, index):
-    m = np.zeros((len(states), len(states)))
-    for (a, b), p in probs.items():
-        m[index[a], index[b]] = p
-    return m
+    # Followed step by step, the chain converts as often as the journeys do.
+    edges = markov.markov_transitions(j).collect()
+    at = {"(start)": 1.0}
+    for _ in range(500):
+        moved = {state: chance for state, chance in at.items() if state in ("(conversion)", "(null)")}
+        for e in edges:
+            moved[e["to_state"]] = moved.get(e["to_state"], 0.0) + at.get(e["from_state"], 0.0) * e["probability"]
+        at = moved
+    assert at.get("(conversion)", 0.0) == pytest.approx(conversions / len(table))
+    effects = {r["channel"]: r["removal_effect"] for r in markov.markov_removal_effects(j).collect()}
+    assert set(effects) == {c for chans, _ in table for c in chans} and all(0 <= e <= 1 for e in effects.values())

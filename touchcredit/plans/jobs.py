@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.constants import MIN_TOUCHPOINTS, VALUATION_THRESHOLD
-from touchcredit.operators import compare, describe
+from touchcredit.operators import audit, compare, confidence, describe, purchases
 from touchcredit.operators.journeys import journeys as build_journeys
+from touchcredit.plans.queries import stored_sessions
 from touchcredit.schemas import JOURNEYS
 from touchcredit.sources import (
     read_comparison,
@@ -23,11 +24,13 @@ from touchcredit.sources import (
     read_journey_export,
     read_journey_snapshots,
     read_model_shares,
+    read_monthly_revenue,
     read_sequence_shares,
     validate_snapshots,
     write_comparison,
     write_journey_export,
     write_journey_table,
+    write_monthly_revenue,
 )
 from touchcredit.sources.tables import is_missing_path
 from touchcredit.streaming import current_journeys, upsert_shards
@@ -170,3 +173,31 @@ def incremental_journey_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     state = run_dir(spark, "incremental_journey_upsert")
     upsert_shards(spark, read_events(spark, root), state, outputs=("sessions", "journeys"))
     return current_journeys(spark, state)
+
+
+def monthly_revenue_attribution_job(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
+    """Purchases and revenue credited to each channel and month under the five rule models, stored by month.
+
+    With ``report``, the path of an earlier report, only the months of ``root`` are rewritten there.
+    """
+    path = report or f"{run_dir(spark, 'monthly_revenue_attribution')}/report"
+    journeys = purchases.purchase_journeys(stored_sessions(spark, root))
+    write_monthly_revenue(purchases.monthly_revenue(journeys), path)
+    return read_monthly_revenue(spark, path)
+
+
+def export_shard_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per export shard of what needs attention; hits that journeys cannot use are stored with their reason."""
+    folder = run_dir(spark, "export_shard_audit")
+    events = read_events(spark, root)
+    audit.unusable_hits(events).write.parquet(f"{folder}/quarantine")
+    audit.audit_shards(events).write.parquet(f"{folder}/audit")
+    log.info("unusable hits stored at %s/quarantine", folder)
+    return spark.read.parquet(f"{folder}/audit")
+
+
+def budget_confidence_job(spark: SparkSession, root: str) -> DataFrame:
+    """How certain each channel's budget recommendation is, from resampled journeys."""
+    path = f"{run_dir(spark, 'budget_confidence')}/paths"
+    confidence.path_counts(build_journeys(read_events(spark, root))).write.parquet(path)
+    return confidence.budget_confidence(spark.read.parquet(path))

@@ -34,6 +34,8 @@ _SUBQUERIES = {
     "(CHANNEL_JOURNEY_STATS)": "channel_journey_stats",
     "(CHANNEL_POSITIONS)": "channel_positions",
     "(CHANNEL_FREQUENCY)": "channel_frequency",
+    "(MAP_CHANNEL)": "map_channel",
+    "(PURCHASE_JOURNEYS)": "purchase_journeys",
 }
 # Building blocks that state part of a query and are not queries themselves.
 _PARTS = ("markov_converting_removal_effects",)

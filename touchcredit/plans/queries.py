@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from touchcredit.constants import MIN_TOUCHPOINTS, VALUATION_THRESHOLD
 from touchcredit.functions.channels import map_channel
 from touchcredit.functions.events import session_id, traffic_medium, traffic_source, is_purchase, purchase_value
-from touchcredit.operators import compare, describe, journeys as J, markov as mk, rules, sequences, shapley as sh
+from touchcredit.operators import compare, describe, journeys as J, markov as mk, purchases, rules, sequences, shapley as sh
 from touchcredit.operators.sessions import identified_events, sessions as build_sessions
 from touchcredit.sources import read_events, read_journey_snapshots, read_model_shares, read_sequence_shares
-from touchcredit.schemas import JOURNEYS
+from touchcredit.schemas import JOURNEYS, SESSIONS
 from touchcredit.sources.snapshots import validate_snapshots, write_journey_table
 from touchcredit.workspace import run_dir
 
@@ -88,6 +88,13 @@ def stored_journeys(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(JOURNEYS).parquet(path)
 
 
+def stored_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions written to the shared folder and read back, for steps that read them more than once."""
+    path = f"{run_dir(spark, 'sessions')}/sessions"
+    build_sessions(read_events(spark, root)).write.parquet(path)
+    return spark.read.schema(SESSIONS).parquet(path)
+
+
 def sessions_query(spark: SparkSession, root: str) -> DataFrame:
     """One row per (user, session id): entry medium and source of the earliest hit,
     first date and start, purchase flag and the larger purchase value."""
@@ -105,6 +112,11 @@ def journeys_query(spark: SparkSession, root: str) -> DataFrame:
     return events_journeys(spark, root)
 
 
+def purchase_journeys_query(spark: SparkSession, root: str) -> DataFrame:
+    """One journey per purchase: the channels of the sessions since the user's previous purchase, up to the one that bought."""
+    return purchases.purchase_journeys(stored_sessions(spark, root))
+
+
 def map_paths_query(spark: SparkSession, root: str) -> DataFrame:
     """Saved raw medium paths mapped to channel paths and lists."""
     snaps = read_journey_snapshots(spark, root).select("user_id", "journey_medium_path")

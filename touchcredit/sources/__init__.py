@@ -4,9 +4,11 @@ from touchcredit.sources.events import read_event_source, read_events
 from touchcredit.sources.results import (
     read_comparison,
     read_model_shares,
+    read_monthly_revenue,
     read_results,
     read_sequence_shares,
     write_comparison,
+    write_monthly_revenue,
 )
 from touchcredit.sources.snapshots import (
     read_journey_export,
@@ -24,6 +26,7 @@ __all__ = [
     "read_journey_export",
     "read_journey_snapshots",
     "read_model_shares",
+    "read_monthly_revenue",
     "read_optional_table",
     "read_results",
     "read_sequence_shares",
@@ -33,4 +36,5 @@ __all__ = [
     "write_comparison",
     "write_journey_export",
     "write_journey_table",
+    "write_monthly_revenue",
 ]

@@ -63,3 +63,16 @@ def write_comparison(comparison: DataFrame, path: str, mode: str = "overwrite")
 def read_comparison(spark: SparkSession, path: str, models: list[str] | tuple[str, ...] = STATISTICAL_MODELS) -> DataFrame:
     """Reads a written comparison back with its declared double columns."""
     return spark.read.options(**TEXT_FILE).schema(comparison_schema(models)).csv(path)
+
+
+MONTHLY_REVENUE = "month string, model string, channel string, purchases double, revenue double"
+
+
+def write_monthly_revenue(report: DataFrame, path: str) -> None:
+    """Stores the report by month; months that it does not hold stay as they are at ``path``."""
+    by_month = report.repartition("month").write.partitionBy("month")
+    by_month.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def read_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(MONTHLY_REVENUE).parquet(path).select("month", "model", "channel", "purchases", "revenue")
