@@ -22,6 +22,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,13 +153,17 @@ def _merged(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[new], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)]
 
 
-def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: id, hash, text (binary) and spans, the stretches to remove (unmerged; null: none).
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each row as id, hash of the text, and text in bytes; null is empty."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("hash"), text.cast("binary").alias("text"))
+
+
+def find_repeats(texts: DataFrame, length: int = 50) -> DataFrame:
+    """(id, hash, spans) for the rows of ``_texts`` that lose something; spans are packed and may overlap.
 
     See ``remove_repeats`` for what counts as a repeat.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("hash"), text.cast("binary").alias("text"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
@@ -234,8 +239,8 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
         found = found.union(_repeated_strings(travelling.where("large"), length))
         travelling = travelling.where("NOT large")
     travelling = travelling.drop("large").repartition("key").sortWithinPartitions("key")
-    spans = found.union(travelling.mapInArrow(match, "id long, hash long, span long")).groupBy("id", "hash").agg(F.collect_list("span").alias("spans"))
-    return texts.join(spans, ["id", "hash"], "left")
+    found = found.union(travelling.mapInArrow(match, "id long, hash long, span long"))
+    return found.groupBy("id", "hash").agg(F.collect_list("span").alias("spans"))
 
 
 def _kept(text: bytes, spans: np.ndarray | None) -> tuple[bytes, int]:
@@ -263,8 +268,9 @@ def repeat_digest(docs: DataFrame, length: int = 50, id_col: str = "doc_id", tex
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string()))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    found = find_repeats(docs, length, id_col, text_col).select("id", "text", "spans")
-    out = found.mapInArrow(digest, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    texts = _texts(docs, id_col, text_col)
+    found = texts.join(find_repeats(texts, length), ["id", "hash"], "left")
+    out = found.select("id", "text", "spans").mapInArrow(digest, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return out.withColumnRenamed("id", id_col)
 
 
@@ -278,15 +284,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     are no earlier documents to each other.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            kept = [
-                _kept(text.as_py(), spans.values.to_numpy() if spans.is_valid else None)[0].decode("utf-8", "ignore")
-                for text, spans in zip(batch.column("text"), batch.column("spans"))
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("hash"), pa.array(kept, pa.string())], ["_id", "_hash", "_kept"])
-
-    shorter = find_repeats(docs, length, id_col, text_col).where("spans IS NOT NULL").mapInArrow(cut, "_id long, _hash long, _kept string").distinct()
-    same = (docs[id_col] == shorter["_id"]) & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == shorter["_hash"])
-    text = F.when(shorter["_id"].isNotNull(), shorter["_kept"]).otherwise(docs[text_col]).alias(text_col)
-    return docs.join(shorter, same, "left").select(*(text if c == text_col else docs[c] for c in docs.columns))
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([t if s is None else _kept(t.encode(), s)[0].decode("utf-8", "ignore") for t, s in zip(texts, spans)], dtype=object)
+
+    repeats = find_repeats(_texts(docs, id_col, text_col), length).toDF("id", "hash", "spans")
+    same = (docs[id_col] == repeats["id"]) & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == repeats["hash"])
+    text = cut(docs[text_col], repeats["spans"]).alias(text_col)
+    return docs.join(repeats, same, "left").select(*(text if c == text_col else docs[c] for c in docs.columns))
