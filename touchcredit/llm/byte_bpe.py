@@ -32,6 +32,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: How many pieces of text a task remembers before it starts afresh; bounds memory only.
 REMEMBERED = 250_000
+#: New pieces that the library encodes in one call; it returns about a kilobyte for each.
+AT_ONCE = 10_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -79,10 +81,12 @@ class Encoder:
                 known.clear()
         cut = [self.pieces(t) for t in texts]
         new = list(set(chain.from_iterable(cut)).difference(self.known[0]))
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = encoding.ids
-            for form, known in zip(self.forms, self.known):
-                known[piece] = form(ids)
+        for start in range(0, len(new), AT_ONCE):
+            some = new[start : start + AT_ONCE]
+            for piece, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                ids = encoding.ids
+                for form, known in zip(self.forms, self.known):
+                    known[piece] = form(ids)
         for pieces in cut:
             yield [map(known.__getitem__, pieces) for known in self.known]
 
@@ -109,7 +113,7 @@ class Decoder:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    for batch in slices(batches, "text", 4 << 20):
+    for batch in slices(batches, "text", 1 << 20):
         yield batch, [t or "" for t in batch.column("text").to_pylist()]
 
 
