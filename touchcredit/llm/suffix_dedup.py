@@ -35,6 +35,8 @@ from touchcredit.llm.shingles import mix
 SEED = 16
 #: Bytes of which one suffix array is built; the stretches of a key with more are grouped one by one.
 ARRAY_BYTES = 4 << 20
+#: Bytes of text that a task looks at once; each takes some eighty bytes of memory meanwhile.
+SLICE = 1 << 20
 
 
 def stretch_keys(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,7 +168,7 @@ def find_repeats(texts: DataFrame, length: int = 50) -> DataFrame:
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", SLICE):
             data, offsets = utf8_bytes(batch.column("text"))
             starts, last, key = stretch_keys(data, offsets, length)
             row = np.searchsorted(offsets, starts, side="right") - 1
@@ -199,7 +201,7 @@ def find_repeats(texts: DataFrame, length: int = 50) -> DataFrame:
     wanted = stored(wanted.join(firsts.select("hash", F.col("first").alias("id")), "hash"), "repeats")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", SLICE):
             batch = batch.filter(batch.column("keys").is_valid())
             data, offsets = utf8_bytes(batch.column("text"))
             starts, last, key = stretch_keys(data, offsets, length)
@@ -221,7 +223,7 @@ def find_repeats(texts: DataFrame, length: int = 50) -> DataFrame:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
-            if sum(b.column("run").nbytes for b in held) < ARRAY_BYTES:
+            if sum(b.column("run").nbytes for b in held) < SLICE:
                 continue
             rows = pa.concat_batches(held)
             key = rows.column("key").to_numpy()
