@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.helpers import fixture_journeys
 from touchcredit.operators import compare
 
 ROWS = [("v", 0.25, 0.3125), ("w", 0.25, 0.1875), ("x", 0.125, 0.140625), ("y", 0.125, 0.109375), ("z", 0.25, 0.25)]
@@ -98,3 +99,13 @@ def test_read_event_source_formats(spark, data_root, tmp_path):
     assert back.count() == events.count() and back.schema == events.schema
     events.createOrReplaceTempView("export_view")
     assert read_event_source(spark, table="export_view").count() == events.count()
+
+
+def test_drift_is_zero_against_itself_and_counts_missing_shares_as_zero(spark):
+    current = compare.compare_models(fixture_journeys(spark)).persist()
+    same = compare.comparison_drift(current, current).collect()
+    assert len(same) == 7 * current.count() and all(r["drift_points"] == 0 for r in same)
+    saved = spark.createDataFrame([("tv", 0.25, float("nan"))], "channel string, markov double, linear double")
+    found = {(r["channel"], r["model"]): r["drift_points"] for r in compare.comparison_drift(saved, current).collect()}
+    assert found["tv", "markov"] == -25 and found["tv", "linear"] == found["tv", "shapley"] == 0
+    assert len(found) == 7 * (current.count() + 1) and sum(d for (c, _), d in found.items() if c != "tv") > 0

@@ -53,3 +53,11 @@ def test_metrics(spark):
     assert roc_auc(scored) == pytest.approx(0.75)
     m = prediction_metrics(scored).first()
     assert m["accuracy"] == pytest.approx(0.6)
+
+
+def test_training_set_summary_counts_each_set(spark):
+    rows = [("train", 1), ("train", 0), ("train", 0), ("train", 1)]
+    split = spark.createDataFrame(rows, "split string, label int")
+    cap = spark.createDataFrame([(5,)], "max_len int")
+    found = {r["split"]: tuple(r)[1:] for r in S.training_set_summary(split, cap).collect()}
+    assert found == {"all": (4, 2, 0.5, 5), "train": (4, 2, 0.5, 5), "test": (0, 0, None, 5)}

@@ -297,3 +297,23 @@ def channel_deep_dive(
         F.coalesce("middle", F.lit(0)).cast("long").alias("middle"),
         F.coalesce("last", F.lit(0)).cast("long").alias("last"),
     )
+
+
+def comparison_drift(saved: DataFrame, current: DataFrame, models: tuple[str, ...] = STATISTICAL_MODELS) -> DataFrame:
+    """How far a saved comparison has drifted: (channel, model, saved_share, current_share, drift_points).
+
+    Every channel of either side has a row for each model; a share that is missing or not
+    a number counts as 0. Points are positive where the channel has gained since the save.
+    """
+
+    def shares(comparison: DataFrame, side: str) -> DataFrame:
+        cells = {m: F.col(m).cast("double") if m in comparison.columns else F.lit(None).cast("double") for m in models}
+        return comparison.select("channel", F.array(*(F.nanvl(c, F.lit(None)) for c in cells.values())).alias(side))
+
+    both = shares(saved, "saved").join(shares(current, "current"), "channel", "full")
+    per_model = F.array(
+        *(F.struct(F.lit(m).alias("model"), *(F.coalesce(F.get(side, F.lit(i)), F.lit(0.0)).alias(f"{side}_share") for side in ("saved", "current"))) for i, m in enumerate(models))
+    )
+    return both.select("channel", F.explode(per_model).alias("m")).select(
+        "channel", "m.*", (100 * (F.col("m.current_share") - F.col("m.saved_share"))).alias("drift_points")
+    )

@@ -220,6 +220,11 @@ def compare_models_query(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- saved comparison reports
 
+def saved_comparison_drift_query(spark: SparkSession, root: str) -> DataFrame:
+    """How far the saved comparison, which reports prefer, is from the one that current events give."""
+    return compare.comparison_drift(read_model_shares(spark, root), compare_models_query(spark, root))
+
+
 def normalize_shares_query(spark: SparkSession, root: str) -> DataFrame:
     """The saved comparison rescaled per model to shares of its own total, one row per (channel, model)."""
     return compare.normalize_shares(read_model_shares(spark, root))
