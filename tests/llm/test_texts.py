@@ -109,6 +109,21 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_equal_texts_share_a_shard_unless_larger_than_it(spark):
+    small = made_up(8, 60) * 2 + ["one large text " * 200] * 2 + [None] * 300
+    hot = made_up(9, 500) + ["text with very many copies"] * 2_000
+    for texts, split in ((small, set()), (hot, {"text with very many copies"})):
+        rows = sharding.shard_documents(documents(spark, texts), shards=4).collect()
+        shards_of, bytes_in = {}, Counter()
+        for r in rows:
+            shards_of.setdefault(texts[r["doc_id"]] or "", set()).add(r["shard"])
+            bytes_in[r["shard"]] += r["size"]
+        assert {t for t, s in shards_of.items() if len(s) > 1} == split
+        if split:
+            assert max(bytes_in.values()) < 1.05 * min(bytes_in.values())
+        assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, k) for s in range(4) for k in range(sum(r["shard"] == s for r in rows))]
+
+
 def similar_texts(seed):
     """Made-up families of texts in which some words were replaced."""
     rng = random.Random(seed)
