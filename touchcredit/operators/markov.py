@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.constants import CONVERSION_STATE, KNOWN_CHANNELS, NULL_STATE, START_STATE
+from touchcredit.operators.paths import as_parts
 
 
 def walks(journeys: DataFrame) -> DataFrame:
-    """Each journey as its state walk, with the conversion flag."""
+    """Each journey as its state walk; of a journey in parts, the stretch of each part up to the next one's first state."""
+    start = F.when(F.col("before") == 0, F.array(F.lit(START_STATE))).otherwise(F.array().cast("array<string>"))
     end = F.when(F.col("has_conversion") == 1, F.lit(CONVERSION_STATE)).otherwise(F.lit(NULL_STATE))
-    return journeys.select(
-        F.concat(F.array(F.lit(START_STATE)), F.col("channel_list"), F.array(end)).alias("walk")
-    )
+    following = F.array(F.coalesce("following", end))
+    return as_parts(journeys).select(F.concat(start, F.col("channel_list"), following).alias("walk"))
 
 
 def markov_transitions(journeys: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ non-converting journey spreads none. A channel repeated in a journey earns
 credit at every position. Each weight is a closed-form function of the touch
 position ``i`` (from 0) and the journey length ``n``, so a journey's touches
 are exploded once and every model is one more sum in the same aggregation.
+The models take a journey table or the parts of journeys (:mod:`touchcredit.operators.paths`).
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from touchcredit.constants import (
     TIME_DECAY_PERIOD,
     TIME_DECAY_RATE,
 )
+from touchcredit.operators.paths import as_parts
 
 
 def _time_decay_total(n: Column, decay: float, period: int) -> Column:
@@ -62,11 +64,10 @@ def rule_weight(
 
 def converting_touches(journeys: DataFrame) -> DataFrame:
     """(user_id, i, n, channel) for every touch of every converting journey."""
-    return journeys.filter(F.col("has_conversion") == 1).select(
-        "user_id",
-        F.size("channel_list").alias("n"),
-        F.posexplode("channel_list").alias("i", "channel"),
+    touches = as_parts(journeys).filter(F.col("has_conversion") == 1).select(
+        "user_id", "before", F.col("touches").alias("n"), F.posexplode("channel_list").alias("i", "channel")
     )
+    return touches.select("user_id", "n", (F.col("before") + F.col("i")).alias("i"), "channel")
 
 
 def journey_credit(journeys: DataFrame, models: tuple[str, ...] = RULE_MODELS, **params) -> DataFrame:
@@ -115,9 +116,9 @@ def rule_credit(journeys: DataFrame, model: str, **params) -> DataFrame:
     First and last click read one list element per journey instead of
     exploding the list.
     """
-    converting = journeys.filter(F.col("has_conversion") == 1)
     if model in ("first_click", "last_click"):
-        index = 1 if model == "first_click" else -1
+        index, end = (1, F.col("before") == 0) if model == "first_click" else (-1, F.col("following").isNull())
+        converting = as_parts(journeys).filter((F.col("has_conversion") == 1) & end)
         credited = converting.select(F.try_element_at("channel_list", F.lit(index)).alias("channel")).filter(
             F.col("channel").isNotNull()
         )

@@ -16,21 +16,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.constants import SHAPLEY_MAX_COALITION
+from touchcredit.operators.paths import recent_channels
 
 # Coalitions larger than this make the subset expansion too wide to be useful.
 MAX_COALITION_SIZE = 10
 
 
-def coalition(channel_list: str = "channel_list", size: int = SHAPLEY_MAX_COALITION):
-    """Sorted set of the ``size`` most recently touched distinct channels."""
-    return F.array_sort(F.slice(F.array_distinct(F.reverse(F.col(channel_list))), 1, size))
-
-
 def coalitions(journeys: DataFrame, size: int = SHAPLEY_MAX_COALITION) -> DataFrame:
     """Journeys, conversions and conversion rate per coalition."""
     if not 1 <= size <= MAX_COALITION_SIZE:
         raise ValueError(f"coalition size must be between 1 and {MAX_COALITION_SIZE}")
-    grouped = journeys.groupBy(coalition(size=size).alias("coalition")).agg(
+    grouped = recent_channels(journeys, size).groupBy("coalition").agg(
         F.count(F.lit(1)).alias("journeys"),
         F.count_if(F.col("has_conversion") == 1).alias("conversions"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchcredit.constants import MIN_TOUCHPOINTS, VALUATION_THRESHOLD
 from touchcredit.functions.channels import map_channel
 from touchcredit.functions.events import session_id, traffic_medium, traffic_source, is_purchase, purchase_value
-from touchcredit.operators import compare, describe, journeys as J, markov as mk, purchases, rules, sequences, shapley as sh
+from touchcredit.operators import compare, describe, journeys as J, markov as mk, paths, purchases, rules, sequences, shapley as sh
 from touchcredit.operators.sessions import identified_events, sessions as build_sessions
 from touchcredit.sources import read_events, read_journey_snapshots, read_model_shares, read_sequence_shares
 from touchcredit.schemas import JOURNEYS, SESSIONS
@@ -80,6 +80,11 @@ def events_journeys(spark: SparkSession, root: str, min_touchpoints: int = MIN_T
     return J.journeys(read_events(spark, root), min_touchpoints)
 
 
+def events_parts(spark: SparkSession, root: str, min_touchpoints: int = MIN_TOUCHPOINTS) -> DataFrame:
+    """The same journeys in parts, as the attribution models take them: no user's whole history in one row."""
+    return paths.journey_parts(build_sessions(read_events(spark, root)), min_touchpoints)
+
+
 def stored_journeys(spark: SparkSession, root: str) -> DataFrame:
     """Journeys written to the shared folder and read back, for queries that use them more than
     once: the raw events are read a single time, whatever columns the later steps need."""
@@ -145,77 +150,77 @@ def touchpoints_query(spark: SparkSession, root: str) -> DataFrame:
 
 def first_click_query(spark: SparkSession, root: str) -> DataFrame:
     """Conversions credited wholly to each journey's first channel, with shares."""
-    return rules.first_click(events_journeys(spark, root))
+    return rules.first_click(events_parts(spark, root))
 
 
 def last_click_query(spark: SparkSession, root: str) -> DataFrame:
     """Conversions credited wholly to each journey's last channel, with shares."""
-    return rules.last_click(events_journeys(spark, root))
+    return rules.last_click(events_parts(spark, root))
 
 
 def linear_query(spark: SparkSession, root: str) -> DataFrame:
     """Conversions split equally over all touches, with shares."""
-    return rules.linear(events_journeys(spark, root))
+    return rules.linear(events_parts(spark, root))
 
 
 def time_decay_query(spark: SparkSession, root: str) -> DataFrame:
     """Conversions split with weight halving every seven touches back from the last, with shares."""
-    return rules.time_decay(events_journeys(spark, root))
+    return rules.time_decay(events_parts(spark, root))
 
 
 def position_based_query(spark: SparkSession, root: str) -> DataFrame:
     """Conversions split 40% first, 40% last and 20% over the middle touches, with shares."""
-    return rules.position_based(events_journeys(spark, root))
+    return rules.position_based(events_parts(spark, root))
 
 
 def journey_credit_query(spark: SparkSession, root: str) -> DataFrame:
     """Per-touch credit of each converting journey under each of the five rule models."""
-    return rules.journey_credit(events_journeys(spark, root))
+    return rules.journey_credit(events_parts(spark, root))
 
 
 def markov_transitions_query(spark: SparkSession, root: str) -> DataFrame:
     """Counts and probabilities of moves between (start), channels, (conversion) and (null)."""
-    return mk.markov_transitions(events_journeys(spark, root))
+    return mk.markov_transitions(events_parts(spark, root))
 
 
 def markov_transition_matrix_query(spark: SparkSession, root: str) -> DataFrame:
     """Transition probabilities, one row per source state and one column per target."""
-    return mk.markov_transition_matrix(mk.markov_transitions(events_journeys(spark, root)))
+    return mk.markov_transition_matrix(mk.markov_transitions(events_parts(spark, root)))
 
 
 def markov_removal_effects_query(spark: SparkSession, root: str) -> DataFrame:
     """Relative fall in conversion probability when each channel is removed from the chain."""
-    return mk.markov_removal_effects(events_journeys(spark, root))
+    return mk.markov_removal_effects(events_parts(spark, root))
 
 
 def markov_query(spark: SparkSession, root: str) -> DataFrame:
     """Markov attribution: removal effects and their shares, over all journeys."""
-    return mk.markov(events_journeys(spark, root))
+    return mk.markov(events_parts(spark, root))
 
 
 def markov_converting_only_query(spark: SparkSession, root: str) -> DataFrame:
     """Markov attribution computed from converting journeys only."""
-    return mk.markov(events_journeys(spark, root), converting_only=True)
+    return mk.markov(events_parts(spark, root), converting_only=True)
 
 
 def coalitions_query(spark: SparkSession, root: str) -> DataFrame:
     """Journeys, conversions and rate per set of the four most recently touched channels."""
-    return sh.coalitions(events_journeys(spark, root))
+    return sh.coalitions(events_parts(spark, root))
 
 
 def shapley_query(spark: SparkSession, root: str) -> DataFrame:
     """Shapley-value credit and shares over the coalitions; shares may be negative."""
-    return sh.shapley(events_journeys(spark, root))
+    return sh.shapley(events_parts(spark, root))
 
 
 def shapley_single_channel_query(spark: SparkSession, root: str) -> DataFrame:
     """Shares from one-channel coalitions with conversions only."""
-    return sh.shapley_single_channel(sh.coalitions(events_journeys(spark, root)))
+    return sh.shapley_single_channel(sh.coalitions(events_parts(spark, root)))
 
 
 def compare_models_query(spark: SparkSession, root: str) -> DataFrame:
     """The seven statistical models' shares side by side, ordered by Markov share."""
-    return compare.compare_models(events_journeys(spark, root))
+    return compare.compare_models(events_parts(spark, root))
 
 
 # ---------------------------------------------------------------- saved comparison reports
