@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchcredit.constants import MIN_TOUCHPOINTS, VALUATION_THRESHOLD
 from touchcredit.functions.channels import map_channel
 from touchcredit.functions.events import session_id, traffic_medium, traffic_source, is_purchase, purchase_value
-from touchcredit.operators import compare, describe, journeys as J, markov as mk, paths, purchases, rules, sequences, shapley as sh
+from touchcredit.operators import compare, describe, funnel, journeys as J, markov as mk, paths, purchases, rules, sequences, shapley as sh
 from touchcredit.operators.sessions import identified_events, sessions as build_sessions
 from touchcredit.sources import read_events, read_journey_snapshots, read_model_shares, read_sequence_shares
 from touchcredit.schemas import JOURNEYS, SESSIONS
@@ -122,6 +122,16 @@ def purchase_journeys_query(spark: SparkSession, root: str) -> DataFrame:
     return purchases.purchase_journeys(stored_sessions(spark, root))
 
 
+def shopping_funnel_query(spark: SparkSession, root: str) -> DataFrame:
+    """Users who reached each step from viewing an item to buying, by the channel of the session they did it in, and how many went on."""
+    return funnel.shopping_funnel(identified_events(read_events(spark, root)), build_sessions(read_events(spark, root)))
+
+
+def acquisition_cohorts_query(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors by the month and channel that first brought them: how many are active, buy and spend in each week after."""
+    return funnel.acquisition_cohorts(stored_sessions(spark, root))
+
+
 def map_paths_query(spark: SparkSession, root: str) -> DataFrame:
     """Saved raw medium paths mapped to channel paths and lists."""
     snaps = read_journey_snapshots(spark, root).select("user_id", "journey_medium_path")
