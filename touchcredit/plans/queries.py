@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchcredit.constants import MIN_TOUCHPOINTS, VALUATION_THRESHOLD
 from touchcredit.functions.channels import map_channel
 from touchcredit.functions.events import session_id, traffic_medium, traffic_source, is_purchase, purchase_value
-from touchcredit.operators import compare, describe, funnel, journeys as J, markov as mk, paths, purchases, rules, sequences, shapley as sh
+from touchcredit.operators import compare, describe, funnel, journeys as J, markov as mk, paths, purchases, reconcile, rules, sequences, shapley as sh
 from touchcredit.operators.sessions import identified_events, sessions as build_sessions
 from touchcredit.sources import read_events, read_journey_snapshots, read_model_shares, read_sequence_shares
 from touchcredit.schemas import JOURNEYS, SESSIONS
@@ -132,6 +132,11 @@ def acquisition_cohorts_query(spark: SparkSession, root: str) -> DataFrame:
     return funnel.acquisition_cohorts(stored_sessions(spark, root))
 
 
+def revenue_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every purchase hit by month and outcome: counted in the journeys' revenue, or the reason why not."""
+    return reconcile.reconcile_revenue(read_events(spark, root), stored_sessions(spark, root))
+
+
 def map_paths_query(spark: SparkSession, root: str) -> DataFrame:
     """Saved raw medium paths mapped to channel paths and lists."""
     snaps = read_journey_snapshots(spark, root).select("user_id", "journey_medium_path")
