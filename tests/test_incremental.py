@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle_compare import same_rows
@@ -9,11 +10,13 @@ from touchcredit.operators import describe
 from touchcredit.operators.journeys import journeys
 from touchcredit.operators.rules import last_click
 from touchcredit.operators.sessions import sessions
+from touchcredit.schemas import EVENTS
 from touchcredit.sources import read_events
 from touchcredit.streaming import (
     current_journeys,
     current_sessions,
     daily_channel_sessions,
+    incremental,
     last_click_shares,
     upsert_shards,
 )
@@ -90,3 +93,33 @@ def test_state_store_session_stream_restarts(spark, data_root, scratch):
         run_session_stream(spark, event_stream(spark, landing), out, ckpt)
     subset = events.filter(F.col("shard_date").isin(shards))
     assert same_rows(_rows(streamed_sessions(spark, out)), _rows(sessions(subset)))[0]
+
+
+def _hit(user, session, second, shard, medium="cpc", revenue=None):
+    """A made-up hit; with ``revenue`` it is a purchase."""
+    return {
+        "event_date": shard, "event_timestamp": second * 1_000_000, "event_name": "page_view" if revenue is None else "purchase",
+        "event_params": [{"key": "ga_session_id", "value": {"int_value": session}}], "event_bundle_sequence_id": 1,
+        "user_pseudo_id": user, "traffic_source": {"medium": medium}, "ecommerce": {"purchase_revenue": revenue}, "shard_date": shard,
+    }
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 500_000])
+def test_a_batch_stores_only_what_it_touches(spark, scratch, monkeypatch, rows_per_task):
+    monkeypatch.setattr(incremental, "ROWS_PER_TASK", rows_per_task)
+    days = [
+        [_hit("a", 1, 100, "20240101"), _hit("a", 2, 200, "20240101", "email", 5.0), _hit("b", 1, 100, "20240101")],
+        [_hit("b", 3, 300, "20240102", "organic", 7.0), _hit("c", 3, 300, "20240102")],
+        # late: the session of b starts earlier than known, by another channel
+        [_hit("b", 3, 250, "20240103", "email"), _hit("c", 4, 400, "20240103", revenue=1.0)],
+        [_hit("a", 5, 500, "20240104", "referral")],
+    ]
+    events = spark.createDataFrame([h for day in days for h in day], EVENTS)
+    for k, day in enumerate(days):
+        incremental.apply_batch(spark, spark.createDataFrame(day, EVENTS), scratch, k, compact_every=3)
+    for k, users in enumerate(["a", "b", "bc", "a"]):
+        assert {r["user_id"] for r in spark.read.parquet(f"{scratch}/journeys/batch_id={k}").collect()} == set(users)
+    assert same_rows(_rows(current_journeys(spark, scratch)), _rows(journeys(events)))[0]
+    assert same_rows(_rows(current_sessions(spark, scratch)), _rows(sessions(events)))[0]
+    assert same_rows(_rows(daily_channel_sessions(spark, scratch)), _rows(describe.daily_channel_sessions(sessions(events))))[0]
+    assert same_rows(_rows(last_click_shares(spark, scratch)), _rows(last_click(journeys(events))))[0]

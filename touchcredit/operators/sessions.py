@@ -33,8 +33,8 @@ def identified_events(events: DataFrame) -> DataFrame:
     )
 
 
-def session_hits(events: DataFrame) -> DataFrame:
-    """Identified hits projected to what a session needs, with traffic defaults applied."""
+def session_hits(events: DataFrame, *carry: str) -> DataFrame:
+    """Identified hits projected to what a session needs and to the columns ``carry``, with traffic defaults applied."""
     return identified_events(events).select(
         F.col("user_pseudo_id").alias("user_id"),
         "ga_session_id",
@@ -44,18 +44,19 @@ def session_hits(events: DataFrame) -> DataFrame:
         traffic_source().alias("channel_source"),
         is_purchase().alias("is_purchase"),
         purchase_value().alias("purchase_value"),
+        *carry,
     )
 
 
-def aggregate_sessions(hits: DataFrame) -> DataFrame:
-    """One row per (user_id, ga_session_id) from :func:`session_hits` rows.
+def aggregate_sessions(hits: DataFrame, *by: str) -> DataFrame:
+    """One row per (user_id, ga_session_id), and per value of the columns ``by``, from :func:`session_hits` rows.
 
     Entry traffic is that of the earliest hit, ties broken by the least
     (medium, source) in code-point order, so the result does not depend on
     row order. Every aggregate is idempotent, so repeated hits change nothing.
     """
     entry = F.min(F.struct("event_timestamp", "channel_medium", "channel_source"))
-    return hits.groupBy("user_id", "ga_session_id").agg(
+    return hits.groupBy("user_id", "ga_session_id", *by).agg(
         F.min("event_date").alias("event_date"),
         entry.alias("_entry"),
         F.max("is_purchase").alias("has_purchase"),
@@ -69,9 +70,19 @@ def aggregate_sessions(hits: DataFrame) -> DataFrame:
         F.col("has_purchase").cast("int").alias("has_purchase"),
         "purchase_value",
         F.col("_entry.event_timestamp").alias("session_start"),
+        *by,
     )
 
 
+def merge_sessions(parts: DataFrame, *by: str) -> DataFrame:
+    """Whole sessions from rows that each hold what some of a session's hits say.
+
+    Such a row counts like one hit that starts the session and carries its outcome.
+    """
+    as_hits = parts.withColumnsRenamed({"session_start": "event_timestamp", "has_purchase": "is_purchase"})
+    return aggregate_sessions(as_hits, *by)
+
+
 def sessions(events: DataFrame) -> DataFrame:
     """Raw hits to one row per user session with entry traffic and purchase outcome."""
     return aggregate_sessions(session_hits(events))

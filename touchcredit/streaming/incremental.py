@@ -2,21 +2,22 @@
 
 State lives in a folder on shared storage:
 
-- ``sessions/batch_id=N``: every session touched by batch N, with its merged
-  value after N (an append-only change log; the current value of a session
-  is its row from the highest batch).
-- ``journeys/v=N``: the whole journey table after batch N. Users with new
-  hits are rebuilt from all their sessions and replace their old rows; all
-  other rows are carried over unchanged.
+- ``sessions/batch_id=N``: what batch N's hits say about each session they
+  touch. Every column of a session is a minimum or a maximum over its hits, so
+  a session is the merge of its rows, whatever their order or number.
+- ``journeys/batch_id=N``: the journeys of the users with hits in batch N,
+  rebuilt from all their sessions. A user's journey is the row of the highest
+  batch, so writing these rows inserts or replaces them and leaves all other
+  users as they are.
+- ``sessions_base/v=N`` and ``journeys_base/v=N``: every ``compact_every``
+  batches, the whole table after batch N. Reading a table then needs this
+  snapshot and the rows of the later batches only, so the cost of a batch does
+  not grow with the number of batches before it.
 - ``daily_delta/batch_id=N`` and ``last_click_delta/batch_id=N``: additive
   changes to the daily channel counts and to last-click credit. A session
   whose date or channel moves adds -1 to its old group and +1 to its new one;
   a journey whose closing channel or outcome changes moves its credit. The
   current rollup is the sum of all deltas.
-- ``sessions_base/v=N``: every ``compact_every`` batches, the current value
-  of every session after batch N. Reading the current sessions then needs
-  this snapshot plus the change log of the later batches only, so the cost
-  of a batch does not grow with the number of batches before it.
 - ``applied/batch_id=N``: written last, so a batch counts only once complete.
 
 Every write for batch N depends only on the batches before N and on N's own
@@ -26,20 +27,32 @@ therefore ends in the same state: nothing is lost or counted twice.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchcredit.constants import MIN_TOUCHPOINTS
 from touchcredit.functions.channels import map_channel
 from touchcredit.operators.journeys import journeys_from_sessions
-from touchcredit.operators.sessions import aggregate_sessions, session_hits
-from touchcredit.schemas import JOURNEYS, SESSIONS
+from touchcredit.operators.sessions import aggregate_sessions, merge_sessions, session_hits
+from touchcredit.schemas import JOURNEY_COLUMNS, JOURNEYS, SESSIONS
 from touchcredit.sources.tables import is_missing_path
 
 SESSION_KEY = ("user_id", "ga_session_id")
 OUTPUTS = ("sessions", "journeys", "daily", "last_click")
 COMPACT_EVERY = 16
+# Stored journeys carry the batch that wrote them, as text of equal length: a number would
+# be compiled into each batch's code.
+VERSIONED_JOURNEYS = T.StructType([*JOURNEYS.fields, T.StructField("version", T.StringType())])
+SCHEMAS = {"sessions": SESSIONS, "journeys": VERSIONED_JOURNEYS}
+# A batch that touches at most this many sessions sends their keys to every task that reads
+# the stored tables, so that only the rows it needs are shuffled.
+BROADCAST_SESSIONS = 1_000_000
+# Stored session rows for each task that rebuilds journeys. Below that, one task does a batch without any shuffle.
+ROWS_PER_TASK = 500_000
 
 
 def _path(state_dir: str, table: str) -> str:
@@ -54,72 +67,60 @@ def applied_batches(spark: SparkSession, state_dir: str) -> list[dict]:
         if is_missing_path(err):
             return []
         raise
-    return sorted((r.asDict() for r in rows), key=lambda r: r["batch_id"])
+    return sorted(({**r.asDict(), "rows": int(r["rows"])} for r in rows), key=lambda r: r["batch_id"])
 
 
-def _changelog(spark: SparkSession, state_dir: str, table: str, schema, upto: int | None) -> DataFrame:
-    """Rows of a per-batch change log with batch_id <= upto (none when upto is None).
+def _stored(spark: SparkSession, state_dir: str, table: str, done: list[dict]) -> DataFrame | None:
+    """Rows of the last snapshot of ``table`` and of the batches in ``done`` after it; None when there are none.
 
-    The declared schema (plus the batch_id partition column) spares a footer
-    scan of every change file, and the batch filter prunes partitions.
+    The paths follow from the markers and the schema is declared, which spares
+    a listing of the whole folder and a scan of file footers.
     """
-    empty = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
-    if upto is None:
-        return empty
-    try:
-        df = spark.read.schema(empty.schema).parquet(_path(state_dir, table))
-    except AnalysisException as err:
-        if is_missing_path(err):
-            return empty
-        raise
-    return df.filter(F.col("batch_id") <= upto)
-
-
-def _latest(rows: DataFrame, key: tuple[str, ...], columns: list[str]) -> DataFrame:
-    """The row of each key from its highest batch."""
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*columns), "batch_id").alias("_r"))
-    return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in columns])
-
-
-def _sessions_as_of(spark: SparkSession, state_dir: str, upto: int | None, base: int | None) -> DataFrame:
-    """Current value of every session after batch ``upto``: snapshot ``base`` plus later changes."""
-    columns = _session_columns()
-    tail = _changelog(spark, state_dir, "sessions", SESSIONS, upto)
+    kept = [r for r in done if r[table]]
+    base = kept[-1]["base"] if kept else None
+    paths = [f"{_path(state_dir, table)}/batch_id={r['batch_id']}" for r in kept if base is None or r["batch_id"] > base]
     if base is not None:
-        tail = tail.filter(F.col("batch_id") > base)
-        snapshot = spark.read.schema(SESSIONS).parquet(f"{_path(state_dir, 'sessions_base')}/v={base}")
-        tail = tail.unionByName(snapshot.withColumn("batch_id", F.lit(base).cast("long")))
-    return _latest(tail, SESSION_KEY, columns)
+        paths.append(f"{_path(state_dir, table)}_base/v={base}")
+    return spark.read.schema(SCHEMAS[table]).parquet(*paths) if paths else None
 
 
-def _session_columns() -> list[str]:
-    return [f.name for f in SESSIONS.fields if f.name not in SESSION_KEY]
+def _latest(journeys: DataFrame, *columns: str) -> DataFrame:
+    """The row of each user from the highest batch."""
+    latest = journeys.groupBy("user_id").agg(F.max_by(F.struct(*columns), "version").alias("_r"))
+    return latest.select("user_id", *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _daily_rows(sessions: DataFrame, sign: int) -> DataFrame:
-    return sessions.select(
-        "event_date",
-        map_channel(F.col("channel_medium")).alias("channel"),
-        F.lit(sign).cast("long").alias("sessions"),
-        (F.col("has_purchase") * F.lit(sign)).cast("long").alias("purchasing_sessions"),
-        (F.coalesce("purchase_value", F.lit(0.0)) * F.lit(float(sign))).alias("revenue"),
+def _few(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` in one partition when one task is enough, which spares later steps their shuffles."""
+    return rows.coalesce(1) if tasks <= 1 else rows
+
+
+def _daily_delta(merged: DataFrame) -> DataFrame:
+    """Changes to the daily channel counts from sessions before (sign -1) and after (sign 1) a batch."""
+    return merged.groupBy("event_date", map_channel(F.col("channel_medium")).alias("channel")).agg(
+        F.sum("sign").alias("sessions"),
+        F.sum(F.col("has_purchase") * F.col("sign")).alias("purchasing_sessions"),
+        F.sum(F.coalesce("purchase_value", F.lit(0.0)) * F.col("sign")).alias("revenue"),
     )
 
 
-def _last_click_rows(journeys: DataFrame, sign: int) -> DataFrame:
-    converting = journeys.filter(F.col("has_conversion") == 1)
-    return converting.select(
-        F.try_element_at("channel_list", F.lit(-1)).alias("channel"), F.lit(float(sign)).alias("conversions")
-    ).filter(F.col("channel").isNotNull())
+def _closing_channel() -> Column:
+    """The channel that a journey's conversion is credited to; null without a conversion."""
+    return F.when(F.col("has_conversion") == 1, F.try_element_at("channel_list", F.lit(-1)))
 
 
-def apply_batch(
+def apply_batch(spark: SparkSession, hits: DataFrame, state_dir: str, batch_id: int, **options) -> dict | None:
+    """Folds one batch of raw hits into the stored state; see :func:`apply_sessions`."""
+    return apply_sessions(spark, aggregate_sessions(session_hits(hits)), state_dir, batch_id, **options)
+
+
+def apply_sessions(
     spark: SparkSession,
-    hits: DataFrame,
+    changes: DataFrame,
     state_dir: str,
     batch_id: int,
     label: str | None = None,
@@ -128,7 +129,7 @@ def apply_batch(
     done: list[dict] | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> dict | None:
-    """Folds one batch of raw hits into the stored state (idempotent per batch_id).
+    """Folds the sessions of one batch's hits into the stored state (idempotent per batch_id).
 
     ``done`` is the list of completed-batch markers when the caller keeps it;
     otherwise it is read from the state folder. Returns the new marker, or
@@ -139,105 +140,102 @@ def apply_batch(
     if any(r["batch_id"] == batch_id for r in done):
         return None
     before = [r for r in done if r["batch_id"] < batch_id]
-    prev_batch = before[-1]["batch_id"] if before else None
-    prev_version = before[-1]["journeys_version"] if before else None
-    base = before[-1]["sessions_base"] if before else None
-
-    new_hits = session_hits(hits)
-    earlier = _sessions_as_of(spark, state_dir, prev_batch, base)
-    touched_keys = new_hits.select(*SESSION_KEY).distinct()
-    # Stored values of the sessions this batch touches: read for the merge and,
-    # negated, for the daily deltas, so it is kept for the length of the batch.
-    previous = earlier.join(touched_keys, list(SESSION_KEY), "left_semi").persist()
-    # A stored session folds in like one hit that starts it and carries its outcome,
-    # so one aggregation merges old sessions with the batch's hits.
-    as_hits = previous.select(
-        *SESSION_KEY,
-        "event_date",
-        F.col("session_start").alias("event_timestamp"),
-        "channel_medium",
-        "channel_source",
-        F.col("has_purchase").alias("is_purchase"),
-        "purchase_value",
-    )
-    merged = aggregate_sessions(new_hits.unionByName(as_hits))
+    with_journeys = "journeys" in outputs or "last_click" in outputs
+
     sessions_path = f"{_path(state_dir, 'sessions')}/batch_id={batch_id}"
-    _write(merged, sessions_path)
-    updated = spark.read.schema(SESSIONS).parquet(sessions_path)
-
-    version = prev_version
-    if "journeys" in outputs or "last_click" in outputs:
-        users = updated.select("user_id").distinct()
-        all_sessions = _sessions_as_of(spark, state_dir, batch_id, base).join(users, "user_id", "left_semi")
-        rebuilt = journeys_from_sessions(all_sessions, min_touchpoints)
-        if prev_version is None:
-            old = spark.createDataFrame([], JOURNEYS)
-        else:
-            old = spark.read.schema(JOURNEYS).parquet(f"{_path(state_dir, 'journeys')}/v={prev_version}")
-        kept = old.join(users, "user_id", "left_anti")
-        _write(kept.unionByName(rebuilt), f"{_path(state_dir, 'journeys')}/v={batch_id}")
-        version = batch_id
-        if "last_click" in outputs:
-            new_rows = spark.read.schema(JOURNEYS).parquet(f"{_path(state_dir, 'journeys')}/v={batch_id}").join(
-                users, "user_id", "left_semi"
-            )
-            replaced = old.join(users, "user_id", "left_semi")
-            delta = _last_click_rows(new_rows, 1).unionByName(_last_click_rows(replaced, -1))
-            _write(
-                delta.groupBy("channel").agg(F.sum("conversions").alias("conversions")),
-                f"{_path(state_dir, 'last_click_delta')}/batch_id={batch_id}",
-            )
+    _write(changes, sessions_path)
+    changes = spark.read.schema(SESSIONS).parquet(sessions_path)
+    n = changes.count()
+    marker = {
+        "batch_id": batch_id, "label": label, "sessions": True, "journeys": with_journeys,
+        "base": before[-1]["base"] if before else None, "rows": n + (before[-1]["rows"] if before else 0),
+    }
+    now = [*before, marker]
+    tasks = math.ceil(marker["rows"] / ROWS_PER_TASK)
+
+    def touched(rows: DataFrame, *key: str) -> DataFrame:
+        """The stored rows with a key of this batch, dealt by user so that no later step shuffles them again."""
+        keys = changes.select(*key)
+        found = rows.join(F.broadcast(keys) if n <= BROADCAST_SESSIONS else keys, list(key), "left_semi")
+        return found.coalesce(1) if tasks <= 1 else found.repartition(tasks, "user_id")
+
+    if with_journeys:
+        rebuilt = journeys_from_sessions(
+            merge_sessions(touched(_stored(spark, state_dir, "sessions", now), "user_id")), min_touchpoints
+        )
+        journeys_path = f"{_path(state_dir, 'journeys')}/batch_id={batch_id}"
+        _write(rebuilt.withColumn("version", F.lit(f"{batch_id:019d}")), journeys_path)
 
-    if "daily" in outputs:
-        delta = _daily_rows(updated, 1).unionByName(_daily_rows(previous, -1))
-        grouped = delta.groupBy("event_date", "channel").agg(
-            F.sum("sessions").alias("sessions"),
-            F.sum("purchasing_sessions").alias("purchasing_sessions"),
-            F.sum("revenue").alias("revenue"),
+    if "last_click" in outputs:
+        credit = spark.read.schema(VERSIONED_JOURNEYS).parquet(journeys_path).select(
+            _closing_channel().alias("channel"), F.lit(1.0).alias("conversions")
+        )
+        old = _stored(spark, state_dir, "journeys", before)
+        if old is not None:
+            closing = touched(old.select("user_id", "version", _closing_channel().alias("channel")), "user_id")
+            credit = credit.unionByName(_latest(closing, "channel").select("channel", F.lit(-1.0).alias("conversions")))
+        _write(
+            _few(credit.where("channel IS NOT NULL"), tasks).groupBy("channel").agg(F.sum("conversions").alias("conversions")),
+            f"{_path(state_dir, 'last_click_delta')}/batch_id={batch_id}",
         )
-        _write(grouped, f"{_path(state_dir, 'daily_delta')}/batch_id={batch_id}")
 
-    previous.unpersist()
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        snapshot = _sessions_as_of(spark, state_dir, batch_id, base)
-        _write(snapshot.select(*[f.name for f in SESSIONS.fields]), f"{_path(state_dir, 'sessions_base')}/v={batch_id}")
-        base = batch_id
+    if "daily" in outputs:
+        signed = _few(changes, tasks).withColumn("sign", F.lit(1))
+        old = _stored(spark, state_dir, "sessions", before)
+        if old is not None:
+            # Stored rows belong to the session before the batch and to the one after it.
+            both = touched(old, *SESSION_KEY).withColumn("sign", F.explode(F.array(F.lit(-1), F.lit(1))))
+            signed = merge_sessions(_few(signed.unionByName(both), tasks), "sign")
+        _write(_daily_delta(signed), f"{_path(state_dir, 'daily_delta')}/batch_id={batch_id}")
 
-    marker = spark.createDataFrame(
-        [(batch_id, label, version, base)], "batch_id long, label string, journeys_version long, sessions_base long"
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        _write(merge_sessions(_stored(spark, state_dir, "sessions", now)), f"{_path(state_dir, 'sessions_base')}/v={batch_id}")
+        stored = _stored(spark, state_dir, "journeys", now)
+        if stored is None:
+            stored = spark.createDataFrame([], VERSIONED_JOURNEYS)
+        _write(_latest(stored, *JOURNEY_COLUMNS[1:], "version"), f"{_path(state_dir, 'journeys_base')}/v={batch_id}")
+        marker["base"] = batch_id
+
+    row = spark.range(1).select(
+        F.lit(label).cast("string").alias("label"),
+        F.lit(True).alias("sessions"),
+        F.lit(with_journeys).alias("journeys"),
+        F.lit(marker["base"]).cast("long").alias("base"),
+        F.lit(str(marker["rows"])).alias("rows"),
     )
-    _write(marker.drop("batch_id").coalesce(1), f"{_path(state_dir, 'applied')}/batch_id={batch_id}")
-    return {"batch_id": batch_id, "label": label, "journeys_version": version, "sessions_base": base}
-
-
-def _last_applied(spark: SparkSession, state_dir: str) -> dict | None:
-    done = applied_batches(spark, state_dir)
-    return done[-1] if done else None
+    _write(row.coalesce(1), f"{_path(state_dir, 'applied')}/batch_id={batch_id}")
+    return marker
 
 
 def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
     """Sessions after the last completed batch."""
-    last = _last_applied(spark, state_dir)
-    if not last:
-        return spark.createDataFrame([], SESSIONS)
-    latest = _sessions_as_of(spark, state_dir, last["batch_id"], last["sessions_base"])
-    return latest.select(*[f.name for f in SESSIONS.fields])
+    stored = _stored(spark, state_dir, "sessions", applied_batches(spark, state_dir))
+    return spark.createDataFrame([], SESSIONS) if stored is None else merge_sessions(stored)
 
 
 def current_journeys(spark: SparkSession, state_dir: str) -> DataFrame:
     """The journey table after the last completed batch."""
-    last = _last_applied(spark, state_dir)
-    if not last or last["journeys_version"] is None:
-        return spark.createDataFrame([], JOURNEYS)
-    return spark.read.schema(JOURNEYS).parquet(f"{_path(state_dir, 'journeys')}/v={last['journeys_version']}")
+    stored = _stored(spark, state_dir, "journeys", applied_batches(spark, state_dir))
+    return spark.createDataFrame([], JOURNEYS) if stored is None else _latest(stored, *JOURNEY_COLUMNS[1:])
+
+
+def _deltas(spark: SparkSession, state_dir: str, table: str, schema: str) -> DataFrame:
+    """Rows of a per-batch table of changes, up to the last completed batch."""
+    done = applied_batches(spark, state_dir)
+    if done:
+        try:
+            rows = spark.read.schema(f"{schema}, batch_id long").parquet(_path(state_dir, table))
+            return rows.filter(F.col("batch_id") <= done[-1]["batch_id"])
+        except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
+    return spark.createDataFrame([], schema)
 
 
 def daily_channel_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
     """(event_date, channel): sessions, purchasing sessions and revenue, from summed deltas."""
-    last = _last_applied(spark, state_dir)
     schema = "event_date string, channel string, sessions long, purchasing_sessions long, revenue double"
-    rows = _changelog(spark, state_dir, "daily_delta", schema, last["batch_id"] if last else None)
-    sums = rows.groupBy("event_date", "channel").agg(
+    sums = _deltas(spark, state_dir, "daily_delta", schema).groupBy("event_date", "channel").agg(
         F.sum("sessions").alias("sessions"),
         F.sum("purchasing_sessions").alias("purchasing_sessions"),
         F.sum("revenue").alias("revenue"),
@@ -247,8 +245,6 @@ def daily_channel_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def last_click_shares(spark: SparkSession, state_dir: str) -> DataFrame:
     """Last-click credit per channel from summed deltas, with shares."""
-    last = _last_applied(spark, state_dir)
-    rows = _changelog(spark, state_dir, "last_click_delta", "channel string, conversions double",
-                      last["batch_id"] if last else None)
+    rows = _deltas(spark, state_dir, "last_click_delta", "channel string, conversions double")
     sums = rows.groupBy("channel").agg(F.sum("conversions").alias("conversions")).filter(F.col("conversions") > 0.5)
     return sums.withColumn("share", F.col("conversions") / F.sum("conversions").over(Window.partitionBy()))
