@@ -2,7 +2,8 @@
 
 from collections import Counter
 
-from touchcredit.operators.audit import audit_shards, unusable_hits
+from touchcredit.operators.audit import audit_shards, repeated_hits, unusable_hits
+from touchcredit.schemas import EVENTS
 from touchcredit.sources import read_events
 
 
@@ -28,3 +29,18 @@ def test_counts_and_quarantine_equal_plain_python(spark, data_root):
     assert Counter(repr(tuple(r)[:-1]) for r in held) == Counter(repr(tuple(r)) for r in rows if reason(r))
     assert all(r["reason"] == reason(r) for r in held)
     assert audit_shards(events.where("false")).count() == 0
+
+
+def test_repeats_are_found_without_shuffling_whole_rows(spark):
+    """Made-up hits that differ only in where a null or an empty value stands."""
+    hit = {"event_name": "view", "shard_date": "20240101"}
+    param = {"key": "k", "value": {"string_value": "x"}}
+    rows = [
+        hit, hit, {**hit, "event_params": []}, {**hit, "event_params": [None]}, {**hit, "event_params": [param]},
+        {**hit, "event_params": [param, None]}, {**hit, "geo": {}}, {**hit, "geo": {"country": "x"}}, {**hit, "geo": {"city": "x"}},
+        {**hit, "ecommerce": {"purchase_revenue": 0.0}}, {**hit, "ecommerce": {"purchase_revenue": -0.0}},
+    ]
+    found = repeated_hits(spark.createDataFrame(rows, EVENTS))
+    assert [tuple(r) for r in found.collect()] == [("20240101", 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.constants import CONVERSION_EVENT
 from touchcredit.functions.events import session_id
+from touchcredit.schemas import EVENTS
 
 
 def unusable_reason() -> Column:
@@ -19,15 +20,24 @@ def unusable_hits(events: DataFrame) -> DataFrame:
     return events.withColumn("reason", unusable_reason()).where("reason IS NOT NULL")
 
 
+def row_digest() -> Column:
+    """SHA-256 of all columns of a hit: equal for equal hits, nulls included, and for no others.
+
+    Zeros count as equal whatever their sign, as they do when rows are compared.
+    """
+    params = F.transform("event_params", lambda p: p.withField("value.double_value", p["value"]["double_value"] + F.lit(0.0)))
+    revenue = F.col("ecommerce").withField("purchase_revenue", F.col("ecommerce.purchase_revenue") + F.lit(0.0))
+    same_zeros = {"event_params": params, "ecommerce": revenue}
+    row = F.struct(*[same_zeros.get(c, F.col(c)).alias(c) for c in EVENTS.names])
+    return F.unhex(F.sha2(F.to_json(row, {"ignoreNullFields": "false"}), 256))
+
+
 def repeated_hits(events: DataFrame) -> DataFrame:
     """(shard_date, repeated_hits): rows beyond the first of each group that agree in every column.
 
-    Only a hash of each row is shuffled to find rows that may repeat; those few are then
-    compared as a whole, so that equal hashes of different rows count for nothing.
+    Only a digest of each row is shuffled, never the row with its nested parameters.
     """
-    hashed = events.withColumn("row_hash", F.xxhash64(*events.columns))
-    suspects = hashed.groupBy("shard_date", "row_hash").count().where("count > 1").drop("count")
-    groups = hashed.join(suspects, ["shard_date", "row_hash"], "left_semi").groupBy(*events.columns).agg((F.count("*") - 1).alias("more"))
+    groups = events.groupBy("shard_date", row_digest().alias("digest")).agg((F.count("*") - 1).alias("more"))
     return groups.groupBy("shard_date").agg(F.sum("more").alias("repeated_hits"))
 
 
