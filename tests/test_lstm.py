@@ -1,7 +1,11 @@
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 import pytest
 
-from touchcredit.operators import lstm
+from touchcredit.operators import lstm, sequence_model
 
 
 def _small_batch(rng, n=5, steps=4):
@@ -74,3 +78,22 @@ def test_flatten_round_trip():
     back = lstm.unflatten(lstm.flatten(params), params)
     for k in lstm.PARAM_NAMES:
         np.testing.assert_array_equal(back[k], params[k])
+
+
+@pytest.mark.parametrize("explain", [False, True])
+def test_scoring_many_journeys_takes_the_memory_of_few(explain):
+    params = lstm.init_params(seed=1)
+    x = np.random.default_rng(2).random((6_000, 8, 2))
+    shared = {"shapes": {k: v.shape for k, v in params.items()}, "params": lstm.flatten(params).tobytes()}
+    rows = pd.DataFrame({"user_id": "u", "label": 1.0, "features": list(x.reshape(len(x), -1)), "channels": [["direct"]] * len(x)})
+    run = (sequence_model._saliency_fn if explain else sequence_model._score_fn)(SimpleNamespace(value=shared), 8)
+    tracemalloc.start()
+    found = next(run(iter([rows])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    some = slice(500, 530)  # on both sides of a cut
+    if explain:
+        assert np.allclose(np.stack(found["saliency"][some]), lstm.input_saliency(params, x[some])[1])
+    else:
+        assert np.allclose(found["probability"][some], lstm.forward(params, x[some])[0])

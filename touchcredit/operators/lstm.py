@@ -17,6 +17,8 @@ from touchcredit.constants import PAD_VALUE
 HIDDEN_1 = 64
 HIDDEN_2 = 32
 DROPOUT = 0.3
+# Journeys that pass the network together when it only scores: every step's gates are held for each of them.
+ROWS_AT_ONCE = 512
 PARAM_NAMES = ("W1", "U1", "b1", "W2", "U2", "b2", "Wd", "bd")
 
 
@@ -168,13 +170,27 @@ def loss_gradients(params, x, y, weights, rng, rate=DROPOUT):
     return weighted_bce(prob, y, weights), grads
 
 
-def input_saliency(params, x):
-    """Per-step L2 norm of d probability / d input, dropout off; zero on padded steps."""
+def _slices(x):
+    return (x[start : start + ROWS_AT_ONCE] for start in range(0, len(x), ROWS_AT_ONCE))
+
+
+def predict(params, x):
+    """Probabilities of any number of journeys, dropout off, in the memory of a few."""
+    return np.concatenate([forward(params, part)[0] for part in _slices(x)])
+
+
+def _slice_saliency(params, x):
     prob, cache = forward(params, x, training=False)
     _, dx = backward(params, cache, prob * (1.0 - prob))
     return prob, np.sqrt((dx**2).sum(axis=2))
 
 
+def input_saliency(params, x):
+    """Probabilities and the per-step L2 norm of d probability / d input, dropout off; zero on padded steps."""
+    prob, saliency = zip(*(_slice_saliency(params, part) for part in _slices(np.asarray(x))))
+    return np.concatenate(prob), np.concatenate(saliency)
+
+
 class Adam:
     """Adam with bias correction; its moments can be averaged across shards."""
 

@@ -135,7 +135,7 @@ def _score_fn(bc, max_len: int):
         for pdf in batches:
             if pdf.empty:
                 continue
-            prob, _ = lstm.forward(params, _to_array(pdf["features"], max_len), training=False)
+            prob = lstm.predict(params, _to_array(pdf["features"], max_len))
             yield pd.DataFrame({"user_id": pdf["user_id"], "label": pdf["label"], "probability": prob.astype(float)})
 
     return run
