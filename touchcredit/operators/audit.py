@@ -25,11 +25,11 @@ def row_digest() -> Column:
 
     Zeros count as equal whatever their sign, as they do when rows are compared.
     """
-    params = F.transform("event_params", lambda p: p.withField("value.double_value", p["value"]["double_value"] + F.lit(0.0)))
-    revenue = F.col("ecommerce").withField("purchase_revenue", F.col("ecommerce.purchase_revenue") + F.lit(0.0))
-    same_zeros = {"event_params": params, "ecommerce": revenue}
-    row = F.struct(*[same_zeros.get(c, F.col(c)).alias(c) for c in EVENTS.names])
-    return F.unhex(F.sha2(F.to_json(row, {"ignoreNullFields": "false"}), 256))
+    text = F.to_json(F.struct(*EVENTS.names), {"ignoreNullFields": "false"})
+    # A quote inside a string is escaped, so these patterns match the two fields only.
+    for field, end in (("double_value", "}"), ("purchase_revenue", ",")):
+        text = F.replace(text, F.lit(f'{field}":-0.0{end}'), F.lit(f'{field}":0.0{end}'))
+    return F.unhex(F.sha2(text, 256))
 
 
 def repeated_hits(events: DataFrame) -> DataFrame:
