@@ -123,3 +123,23 @@ def test_a_batch_stores_only_what_it_touches(spark, scratch, monkeypatch, rows_p
     assert same_rows(_rows(current_sessions(spark, scratch)), _rows(sessions(events)))[0]
     assert same_rows(_rows(daily_channel_sessions(spark, scratch)), _rows(describe.daily_channel_sessions(sessions(events))))[0]
     assert same_rows(_rows(last_click_shares(spark, scratch)), _rows(last_click(journeys(events))))[0]
+
+
+def test_a_batch_without_usable_hits_changes_nothing(spark, scratch):
+    day = [_hit("a", 1, 100, "20240101"), _hit("a", 2, 200, "20240101", "email", 5.0)]
+    nobody = [_hit(None, 3, 300, "20240102")]
+    for k, hits in enumerate([nobody, day, nobody, day]):
+        incremental.apply_batch(spark, spark.createDataFrame(hits, EVENTS), scratch, k)
+    assert [r["rows"] for r in incremental.applied_batches(spark, scratch)] == [0, 2, 2, 4]
+    assert [tuple(r) for r in last_click_shares(spark, scratch).collect()] == [("email", 1.0, 1.0)]
+    assert sum(r["sessions"] for r in daily_channel_sessions(spark, scratch).collect()) == 2
+
+
+def test_a_batch_of_sessions_is_two_jobs(spark, scratch):
+    hits = spark.createDataFrame([_hit("a", 1, 100, "20240101"), _hit("b", 1, 100, "20240101")], EVENTS).coalesce(1)
+    spark.sparkContext.setJobGroup(scratch, "one batch")
+    marker = incremental.apply_batch(spark, hits, scratch, 0, outputs=("sessions",))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)
+    spark.sparkContext.setJobGroup("", "")
+    assert marker["rows"] == 2
+    assert len(jobs) == 2  # the sessions and the marker; counting them takes no pass of its own

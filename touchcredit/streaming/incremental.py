@@ -30,7 +30,7 @@ from __future__ import annotations
 import math
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,9 +143,10 @@ def apply_sessions(
     with_journeys = "journeys" in outputs or "last_click" in outputs
 
     sessions_path = f"{_path(state_dir, 'sessions')}/batch_id={batch_id}"
-    _write(changes, sessions_path)
+    written = Observation()
+    _write(changes.observe(written, F.count(F.lit(1)).alias("n")), sessions_path)
     changes = spark.read.schema(SESSIONS).parquet(sessions_path)
-    n = changes.count()
+    n = written.get["n"]
     marker = {
         "batch_id": batch_id, "label": label, "sessions": True, "journeys": with_journeys,
         "base": before[-1]["base"] if before else None, "rows": n + (before[-1]["rows"] if before else 0),
@@ -192,8 +193,10 @@ def apply_sessions(
         _write(merge_sessions(_stored(spark, state_dir, "sessions", now)), f"{_path(state_dir, 'sessions_base')}/v={batch_id}")
         stored = _stored(spark, state_dir, "journeys", now)
         if stored is None:
-            stored = spark.createDataFrame([], VERSIONED_JOURNEYS)
-        _write(_latest(stored, *JOURNEY_COLUMNS[1:], "version"), f"{_path(state_dir, 'journeys_base')}/v={batch_id}")
+            latest = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in VERSIONED_JOURNEYS])
+        else:
+            latest = _latest(stored, *JOURNEY_COLUMNS[1:], "version")
+        _write(latest, f"{_path(state_dir, 'journeys_base')}/v={batch_id}")
         marker["base"] = batch_id
 
     row = spark.range(1).select(
