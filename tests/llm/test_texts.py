@@ -136,6 +136,16 @@ def similar_texts(seed):
     return texts
 
 
+def test_table_keys_are_made_row_by_row(spark):
+    sketches = spark.createDataFrame([(1, [1, 2], [3, 4]), (2, [2, 5], [4, 6])], "id long, left array<long>, right array<long>")
+    keys = minhash_dedup.table_keys(sketches)
+    by_key = {}
+    for r in keys.collect():
+        by_key.setdefault(r["key"], []).append(r["id"])
+    assert sorted(map(sorted, by_key.values())) == [[1], [1], [1], [1, 2], [2], [2], [2]]
+    assert "lambda" not in keys._jdf.queryExecution().toString()  # no array of all pairs
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = similar_texts(6) + ODD_TEXTS
     sets = []
