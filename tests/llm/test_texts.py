@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -61,6 +62,27 @@ def test_byte_level_ids_equal_the_library_and_decode_to_the_text(spark):
         assert found["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest() and found["n_tokens"] == len(r["ids"])
 
 
+def test_byte_level_ids_equal_another_library_and_survive_long_white_space():
+    encoder = byte_bpe.Encoder(byte_bpe.read_ranks(vocabulary("byte_bpe_50k.tiktoken")))
+    other = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    other.encode_special_tokens = True
+    for text in [t for t in ODD_TEXTS if t and "\x1c" not in t] + made_up(3, 20) + ["one" + " \n" * 600_000 + "two 'll"]:
+        assert encoder.encode(text).tolist() == other.encode(text, add_special_tokens=False).ids
+
+
+def test_byte_level_encoding_remembers_no_pieces():
+    """Texts whose words hardly repeat leave nothing behind in a task that encodes many of them."""
+    encoder = byte_bpe.Encoder(byte_bpe.read_ranks(vocabulary("byte_bpe_50k.tiktoken")))
+    rng = random.Random(4)
+    encoder.encode("warm")
+    tracemalloc.start()
+    for _ in range(100):
+        encoder.encode(" ".join(f"{rng.getrandbits(40):x}" for _ in range(1_000)))
+    left = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert left < 1_000_000
+
+
 def test_subset_counts_are_the_best_possible():
     import numpy as np
 
