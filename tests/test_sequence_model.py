@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tests.helpers import journey_rows
@@ -72,6 +73,15 @@ def test_shards_stay_near_their_size_and_ignore_the_cores(spark):
     assert max(counts[2].values()) < 2_300
 
 
+def test_shard_weights_are_summed_over_all_groups(spark):
+    rows = [(k, k + 1, 0.5 * k, 3 + k % 2, np.full(4, float(k)).tobytes()) for k in range(10)]
+    states = spark.createDataFrame(rows, sm.STATE).repartition(3)
+    out = sm.summed_states(states, len(rows))
+    (total,) = out.collect()
+    assert (total["rows"], total["loss"], total["t"]) == (55, 22.5, 4)
+    assert np.frombuffer(total["state"]).tolist() == [45.0] * 4
+
+
 def test_changed_journeys_do_not_get_the_old_model(spark):
     from touchcredit.plans.sequence_jobs import model_path
 

@@ -4,8 +4,8 @@ Training is data-parallel: the training rows are stored once, each with the
 number of its shard, which follows from a hash of the user. The number of
 shards depends on the rows alone, so a larger cluster trains the same model.
 Every epoch each shard starts from the broadcast weights and optimizer state,
-runs mini-batch Adam over its rows in NumPy, and returns its weights; a tree
-aggregation on the executors sums them weighted by row count, and the driver
+runs mini-batch Adam over its rows in NumPy, and returns its weights; the
+executors sum them in two steps, weighted by row count, and the driver
 divides once (federated averaging). Only one weight vector and scalar
 metrics reach the driver, never journeys. Validation scores come from a
 ``mapInPandas`` pass and the metrics from Spark aggregations.
@@ -38,6 +38,8 @@ from touchcredit.operators.sequences import (
 
 # Rows that one training shard holds on average; a hash deals them out, so shards differ by a few percent.
 ROWS_PER_SHARD = 5_000
+# What a shard returns: its loss, weights and optimizer moments, times its rows.
+STATE = "shard int, rows long, loss double, t long, state binary"
 
 
 @dataclass
@@ -99,32 +101,30 @@ def _epoch_fn(bc, max_len: int, lr: float, seed: int, epoch: int, batch_size: in
         params, state, loss = lstm.local_epoch(
             params, state, x, y, w, lr, seed=[seed, epoch, shard], batch_size=batch_size
         )
+        vector = np.concatenate([lstm.flatten(values) for values in (params, state["m"], state["v"])])
         return pd.DataFrame(
-            {
-                "rows": [len(y)],
-                "loss": [loss],
-                "t": [state["t"]],
-                "params": [_vector_bytes(lstm.flatten(params))],
-                "m": [_vector_bytes(lstm.flatten(state["m"]))],
-                "v": [_vector_bytes(lstm.flatten(state["v"]))],
-            }
+            {"shard": [shard], "rows": [len(y)], "loss": [len(y) * loss], "t": [state["t"]], "state": [_vector_bytes(len(y) * vector)]}
         )
 
     return run
 
 
-def _weighted_state(row):
-    n = row["rows"]
-    vec = np.concatenate([_bytes_vector(row["params"]), _bytes_vector(row["m"]), _bytes_vector(row["v"])])
-    return (n, n * row["loss"], row["t"], vec * n)
+def summed_states(states: DataFrame, n_shards: int) -> DataFrame:
+    """One row: the sums of rows, loss and state over all shards, and the highest t.
 
+    Shards are summed in groups first, so that a task holds the vectors of about the
+    square root of all shards. Shuffles part the steps: a core then runs one Python
+    process at a time, where steps in one task would keep one each.
+    """
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = sum(map(_bytes_vector, pdf["state"]))
+        return pd.DataFrame(
+            {"shard": [0], "rows": [pdf["rows"].sum()], "loss": [pdf["loss"].sum()], "t": [pdf["t"].max()], "state": [_vector_bytes(total)]}
+        )
 
-def _add_states(a, b):
-    if a[3] is None:
-        return b
-    if b[3] is None:
-        return a
-    return (a[0] + b[0], a[1] + b[1], max(a[2], b[2]), a[3] + b[3])
+    groups = F.pmod("shard", F.lit(math.ceil(math.sqrt(n_shards))))
+    return states.groupBy(groups).applyInPandas(add, STATE).groupBy("shard").applyInPandas(add, STATE)
 
 
 def _score_fn(bc, max_len: int):
@@ -223,18 +223,11 @@ def fit_sequence_model(
     history = []
     for epoch in range(epochs):
         bc = _broadcast_model(spark, params, state)
-        parts = train_table.groupBy("shard").applyInPandas(
-            _epoch_fn(bc, max_len, lr, seed, epoch, batch_size),
-            schema="rows long, loss double, t long, params binary, m binary, v binary",
-        )
-        # Row-weighted sums of every shard's weights and optimizer moments, combined
-        # in a tree on the executors; the driver receives one vector.
-        total, loss_sum, steps, summed = parts.rdd.map(_weighted_state).treeAggregate(
-            (0, 0.0, 0, None), _add_states, _add_states, depth=2
-        )
+        states = train_table.groupBy("shard").applyInPandas(_epoch_fn(bc, max_len, lr, seed, epoch, batch_size), STATE)
+        _, total, loss_sum, steps, summed = summed_states(states, math.ceil(n_train / ROWS_PER_SHARD)).collect()[0]
         bc.unpersist()
         size = lstm.flatten(params).size
-        mean = summed / total
+        mean = _bytes_vector(summed) / total
         params = lstm.unflatten(mean[:size], params)
         state = {"t": steps, "m": lstm.unflatten(mean[size : 2 * size], params),
                  "v": lstm.unflatten(mean[2 * size :], params)}
