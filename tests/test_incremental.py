@@ -125,6 +125,22 @@ def test_a_batch_stores_only_what_it_touches(spark, scratch, monkeypatch, rows_p
     assert same_rows(_rows(last_click_shares(spark, scratch)), _rows(last_click(journeys(events))))[0]
 
 
+def test_a_large_batch_is_shared_by_several_tasks(spark, scratch):
+    # made-up hits: 12,000 users, who come back the next day by another channel and buy something
+    user = F.concat(F.lit("u"), F.col("id").cast("string"))
+    days = []
+    for k, medium in enumerate(["cpc", "email"]):
+        hit = spark.createDataFrame([_hit("", k, 100 + k, f"2024010{k + 1}", medium, revenue=2.0)], EVENTS)
+        days.append(hit.crossJoin(spark.range(12_000)).withColumn("user_pseudo_id", user).drop("id"))
+        incremental.apply_batch(spark, days[-1], scratch, k)
+    events = days[0].unionByName(days[1])
+    files = spark.read.parquet(f"{scratch}/journeys/batch_id=1").select(F.input_file_name()).distinct().count()
+    assert files > 1
+    assert same_rows(_rows(current_journeys(spark, scratch)), _rows(journeys(events)))[0]
+    assert same_rows(_rows(daily_channel_sessions(spark, scratch)), _rows(describe.daily_channel_sessions(sessions(events))))[0]
+    assert same_rows(_rows(last_click_shares(spark, scratch)), _rows(last_click(journeys(events))))[0]
+
+
 def test_a_batch_without_usable_hits_changes_nothing(spark, scratch):
     day = [_hit("a", 1, 100, "20240101"), _hit("a", 2, 200, "20240101", "email", 5.0)]
     nobody = [_hit(None, 3, 300, "20240102")]

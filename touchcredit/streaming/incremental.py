@@ -53,6 +53,8 @@ SCHEMAS = {"sessions": SESSIONS, "journeys": VERSIONED_JOURNEYS}
 BROADCAST_SESSIONS = 1_000_000
 # Stored session rows for each task that rebuilds journeys. Below that, one task does a batch without any shuffle.
 ROWS_PER_TASK = 500_000
+# Sessions of a batch for each such task: what is rebuilt costs far more than stored rows that are only read.
+SESSIONS_PER_TASK = 5_000
 
 
 def _path(state_dir: str, table: str) -> str:
@@ -152,17 +154,20 @@ def apply_sessions(
         "base": before[-1]["base"] if before else None, "rows": n + (before[-1]["rows"] if before else 0),
     }
     now = [*before, marker]
-    tasks = math.ceil(marker["rows"] / ROWS_PER_TASK)
+    tasks = max(math.ceil(marker["rows"] / ROWS_PER_TASK), math.ceil(n / SESSIONS_PER_TASK))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """``rows`` dealt by user to the tasks of this batch, so that no later step shuffles them again."""
+        return rows.coalesce(1) if tasks <= 1 else rows.repartition(tasks, "user_id")
 
     def touched(rows: DataFrame, *key: str) -> DataFrame:
-        """The stored rows with a key of this batch, dealt by user so that no later step shuffles them again."""
+        """The stored rows with a key of this batch."""
         keys = changes.select(*key)
-        found = rows.join(F.broadcast(keys) if n <= BROADCAST_SESSIONS else keys, list(key), "left_semi")
-        return found.coalesce(1) if tasks <= 1 else found.repartition(tasks, "user_id")
+        return rows.join(F.broadcast(keys) if n <= BROADCAST_SESSIONS else keys, list(key), "left_semi")
 
     if with_journeys:
         rebuilt = journeys_from_sessions(
-            merge_sessions(touched(_stored(spark, state_dir, "sessions", now), "user_id")), min_touchpoints
+            merge_sessions(dealt(touched(_stored(spark, state_dir, "sessions", now), "user_id"))), min_touchpoints
         )
         journeys_path = f"{_path(state_dir, 'journeys')}/batch_id={batch_id}"
         _write(rebuilt.withColumn("version", F.lit(f"{batch_id:019d}")), journeys_path)
@@ -173,7 +178,7 @@ def apply_sessions(
         )
         old = _stored(spark, state_dir, "journeys", before)
         if old is not None:
-            closing = touched(old.select("user_id", "version", _closing_channel().alias("channel")), "user_id")
+            closing = dealt(touched(old.select("user_id", "version", _closing_channel().alias("channel")), "user_id"))
             credit = credit.unionByName(_latest(closing, "channel").select("channel", F.lit(-1.0).alias("conversions")))
         _write(
             _few(credit.where("channel IS NOT NULL"), tasks).groupBy("channel").agg(F.sum("conversions").alias("conversions")),
@@ -181,13 +186,13 @@ def apply_sessions(
         )
 
     if "daily" in outputs:
-        signed = _few(changes, tasks).withColumn("sign", F.lit(1))
+        signed = changes.withColumn("sign", F.lit(1))
         old = _stored(spark, state_dir, "sessions", before)
         if old is not None:
             # Stored rows belong to the session before the batch and to the one after it.
             both = touched(old, *SESSION_KEY).withColumn("sign", F.explode(F.array(F.lit(-1), F.lit(1))))
-            signed = merge_sessions(_few(signed.unionByName(both), tasks), "sign")
-        _write(_daily_delta(signed), f"{_path(state_dir, 'daily_delta')}/batch_id={batch_id}")
+            signed = merge_sessions(dealt(signed.unionByName(both)), "sign")
+        _write(_daily_delta(_few(signed, tasks)), f"{_path(state_dir, 'daily_delta')}/batch_id={batch_id}")
 
     if compact_every and (batch_id + 1) % compact_every == 0:
         _write(merge_sessions(_stored(spark, state_dir, "sessions", now)), f"{_path(state_dir, 'sessions_base')}/v={batch_id}")
